@@ -42,6 +42,16 @@ def sf01_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_connection(odd_dir)
+
+
 @pytest.fixture(scope="session")
 def duck_sf001(sf001_dir):
     return duck_connection(sf001_dir)

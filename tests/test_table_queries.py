@@ -90,3 +90,10 @@ def test_matches_duckdb_sf0001(name, spark, sf001_dir, duck_sf001):
 def test_matches_duckdb_sf001(name, spark, sf01_dir, duck_sf01):
     query, sql = CASES[name]
     assert_same(query(spark, sf01_dir), duck_sf01, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_duckdb_odd_rows(name, spark, odd_dir, duck_odd):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    query, sql = CASES[name]
+    assert_same(query(spark, odd_dir), duck_odd, sql)

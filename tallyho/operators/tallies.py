@@ -106,19 +106,19 @@ def party_totals_named(ballots: DataFrame, parties: DataFrame) -> DataFrame:
 
 def orphan_codes(ballots: DataFrame, counties: DataFrame, parties: DataFrame) -> DataFrame:
     """``(year, kind, code, ballots)``: county and party codes used on ballots
-    but missing from the reference tables, with how many ballot rows carry them.
+    but missing from the lookup tables, with how many ballot rows carry them.
 
     Ballots are first aggregated to one row per (year, county, party); both
     anti-joins then run on that small table, never on raw ballots."""
     cells = ballots.groupBy("year", "county_id", "party_id").agg(_count("ballots"))
 
-    def orphans(code_col: str, reference: DataFrame, kind: str) -> DataFrame:
+    def orphans(code_col: str, lookup: DataFrame, kind: str) -> DataFrame:
         used = (
             cells.where(F.col(code_col).isNotNull())
             .groupBy("year", code_col)
             .agg(F.sum("ballots").alias("ballots"))
         )
-        known = reference.select(code_col).distinct()
+        known = lookup.select(code_col).distinct()
         return used.join(known, code_col, "left_anti").select(
             "year", F.lit(kind).alias("kind"), F.col(code_col).alias("code"),
             F.col("ballots").cast("bigint").alias("ballots"),

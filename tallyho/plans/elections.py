@@ -2,7 +2,7 @@
 
 ``ballots`` is the typed feed of both elections (``voter_id``, ``county_id``,
 ``party_id``, ``year``, ``cast_at``, ``received_at``); ``parties`` and
-``counties`` are the reference tables. Defaults follow the two elections in the
+``counties`` are the lookup tables. Defaults follow the two elections in the
 data: 2006 is the earlier one and 2008 the later one. The SQL constants state
 the same results for DuckDB and serve as test oracles.
 """

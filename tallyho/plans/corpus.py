@@ -18,7 +18,7 @@ from tallyho.sources.key_value import read_key_value, write_key_value
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines", spread=True)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` over the shared document collection; line breaks inside a
     document separate tokens like any other separator."""
-    return ops.word_count(read_table(spark, data_dir, "documents"))
+    return ops.word_count(read_table(spark, data_dir, "documents", spread=True))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

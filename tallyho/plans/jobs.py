@@ -68,14 +68,20 @@ def _snapshots(
     lines_by_year: dict[int, DataFrame], line_col: str, on_malformed: str,
     quarantine_root: str | None,
 ) -> DataFrame:
-    frames = {
-        year: _parsed_ballots(
-            lines, line_col, on_malformed,
-            None if quarantine_root is None else f"{quarantine_root}/year={year}",
+    """Typed ballots of several elections with ``year`` taken from which input a
+    line came from. Malformed lines of all years are set aside in one write,
+    partitioned by year."""
+    tagged = None
+    for year, lines in lines_by_year.items():
+        part = lines.select(F.col(line_col).alias("line"), F.lit(int(year)).alias("year"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    if on_malformed == "drop" and quarantine_root is not None:
+        bad = quarantine_ballot_lines(tagged, "line", keep=["year"])
+        commit_output(
+            tagged.sparkSession, quarantine_root,
+            lambda target: bad.write.mode("errorifexists").partitionBy("year").parquet(target),
         )
-        for year, lines in lines_by_year.items()
-    }
-    return snapshots.union_snapshots(frames)
+    return parse_ballot_lines(tagged, "line", on_malformed, keep=["year"])
 
 
 def swing_job(

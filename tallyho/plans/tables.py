@@ -4,8 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Below this many bytes on disk, a table read for CPU-heavy per-row work (regex
+# tokenizing) is spread round-robin over the session's task slots first. A small
+# table written as one Parquet row group is otherwise read, tokenized and
+# partially aggregated by a single task; shuffling a few hundred MB costs less
+# than that. Large tables split into many tasks at the scan and are never spread.
+SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def size_on_disk(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (file-system metadata only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir``. Column pruning and filter
-    pushdown reach the scan, so only the columns a query uses are read."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    pushdown reach the scan, so only the columns a query uses are read.
+
+    With ``spread=True`` a table smaller than ``SPREAD_LIMIT_BYTES`` is
+    repartitioned round-robin over ``defaultParallelism`` tasks, for queries
+    whose per-row work outweighs one small shuffle."""
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    if spread and size_on_disk(spark, path) < SPREAD_LIMIT_BYTES:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df

@@ -11,7 +11,7 @@ absorbing repeated ballots, and the result never depends on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -163,6 +163,16 @@ def full_transition_matrix(ballots: DataFrame, before: int = 2006, after: int =
     )
 
 
+def transition_shares(ballots: DataFrame, before: int = 2006, after: int = 2008) -> DataFrame:
+    """``(from_party, to_party, voters, share)``: the full transition matrix with
+    each row normalized, ``share`` being the fraction of the earlier party's
+    paired voters who chose ``to_party`` later (stayers on the diagonal). The
+    window runs over the aggregated matrix, at most one row per party pair."""
+    matrix = full_transition_matrix(ballots, before, after)
+    total = F.sum("voters").over(Window.partitionBy("from_party"))
+    return matrix.withColumn("share", F.col("voters") / total)
+
+
 def switcher_total(ballots: DataFrame, before: int = 2006, after: int = 2008) -> DataFrame:
     """Exactly one row ``(voters)``: the number of switchers (0 when none)."""
     return party_switchers(ballots, before, after).agg(_count("voters"))

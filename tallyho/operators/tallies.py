@@ -159,3 +159,17 @@ def approx_distinct_voters_by_county(ballots: DataFrame, rsd: float = 0.01) -> D
     return ballots.groupBy("county_id", "year").agg(
         F.approx_count_distinct("voter_id", rsd=rsd).cast("double").alias("voters")
     )
+
+
+def late_ballot_counts(ballots: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """``(year, county_id, ballots, late_ballots, late_share)``: per election and
+    county (NULL county as its own group), how many ballots reached the tally
+    more than ``late_after_hours`` after they were cast. One grouped aggregate
+    with partial aggregation; the delay is computed per row in generated code."""
+    delay_seconds = F.col("received_at").cast("double") - F.col("cast_at").cast("double")
+    late = delay_seconds > F.lit(late_after_hours * 3600.0)
+    return (
+        ballots.groupBy("year", "county_id")
+        .agg(_count("ballots"), F.count_if(late).alias("late_ballots"))
+        .withColumn("late_share", F.col("late_ballots") / F.col("ballots"))
+    )

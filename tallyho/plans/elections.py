@@ -139,6 +139,14 @@ def county_turnout_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.county_turnout_change(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
+def transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.transition_shares(_ballots(spark, data_dir), BEFORE, AFTER)
+
+
+def late_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tallies.late_ballot_counts(_ballots(spark, data_dir), late_after_hours=24.0)
+
+
 def party_share_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.party_share_by_county(_ballots(spark, data_dir))
 
@@ -407,3 +415,19 @@ GROUP BY year, party_id
 """
 
 SORT_BY_KEY_SQL = COUNTY_PARTY_COUNTS_SQL
+
+TRANSITION_SHARES_SQL = """
+SELECT from_party, to_party, voters,
+       CAST(voters AS DOUBLE) / CAST(sum(voters) OVER (PARTITION BY from_party) AS DOUBLE) AS share
+FROM (""" + FULL_TRANSITION_MATRIX_SQL + """)
+"""
+
+LATE_BALLOT_COUNTS_SQL = """
+SELECT year, county_id, CAST(count(*) AS BIGINT) AS ballots,
+       CAST(count(*) FILTER (WHERE epoch(received_at) - epoch(cast_at) > 86400.0) AS BIGINT)
+         AS late_ballots,
+       CAST(count(*) FILTER (WHERE epoch(received_at) - epoch(cast_at) > 86400.0) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) AS late_share
+FROM ballots
+GROUP BY year, county_id
+"""

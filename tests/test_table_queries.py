@@ -48,6 +48,8 @@ CASES = {
                                  elections.COUNTY_TRANSITION_COUNTS_SQL),
     "county_movers": (elections.county_movers, elections.COUNTY_MOVERS_SQL),
     "county_turnout_change": (elections.county_turnout_change, elections.COUNTY_TURNOUT_CHANGE_SQL),
+    "transition_shares": (elections.transition_shares, elections.TRANSITION_SHARES_SQL),
+    "late_ballot_counts": (elections.late_ballot_counts, elections.LATE_BALLOT_COUNTS_SQL),
     "party_share_by_county": (elections.party_share_by_county, elections.PARTY_SHARE_BY_COUNTY_SQL),
     "share_swing": (elections.share_swing, elections.SHARE_SWING_SQL),
     "county_leaders_by_year": (elections.county_leaders_by_year,

@@ -5,8 +5,8 @@ job stopped half-way leaves a folder that a rerun in "error if exists" mode woul
 refuse. Here every output is written into a hidden staging folder next to the
 target and moved into place with one rename once the write has committed. A stop
 before the rename leaves the target absent (the rerun writes it afresh); a stop
-after it leaves one complete output. Staging folders start with an underscore,
-which Spark's file readers skip.
+after it leaves one complete output. Staging folder names start with an
+underscore and contain no "=", so Spark's file readers skip them.
 """
 
 from __future__ import annotations
@@ -39,7 +39,10 @@ def commit_output(spark: SparkSession, path: str, write: Callable[[str], None])
     if fs.exists(target):
         raise FileExistsError(f"output folder already exists: {path}")
     parent = target.getParent()
-    staging = f"{parent.toString()}/_staging-{target.getName()}-{uuid.uuid4().hex}"
+    # Spark's readers skip names starting with "_" unless they contain "=",
+    # which would make the folder look like a partition.
+    hidden_name = target.getName().replace("=", "-")
+    staging = f"{parent.toString()}/_staging-{hidden_name}-{uuid.uuid4().hex}"
     write(staging)
     fs.mkdirs(parent)
     jvm = spark.sparkContext._jvm

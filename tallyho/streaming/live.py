@@ -5,10 +5,12 @@ progress and state in a checkpoint folder, so a stopped query resumes where it
 left off without counting any input twice or losing any.
 
 Running aggregates are emitted in update mode into a *changelog* folder: each
-micro-batch writes the groups it changed into its own ``batch=N`` partition
-(overwritten if the batch is retried, so a retry never duplicates). The current
-table is the latest row per key over the changelog (:func:`read_latest`), which
-costs one aggregate and never rewrites unchanged groups. Append-only results
+micro-batch writes the groups it changed into its own ``batch=N`` partition,
+committed atomically once; a retried batch finds its folder and writes nothing,
+so a retry never duplicates. The current table is the latest row per key over
+the changelog (:func:`read_latest`), which costs one aggregate and never
+rewrites unchanged groups; :func:`compact_changelog` snapshots it so later
+reads skip the batches already covered. Append-only results
 (deduplicated rows, loaded ballots, closed windows) use Spark's exactly-once
 file sink instead.
 """
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.functions.text import tokens
 from tallyho.operators.tallies import BALLOT_ROW_COLUMNS
 from tallyho.sources.ballot_files import parse_ballot_lines, quarantine_ballot_lines
+from tallyho.sources.files import commit_output, path_exists
 
 
 def read_stream(
@@ -52,7 +55,12 @@ def start_changelog(
     groups to ``sink_path/batch=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        target = f"{sink_path}/batch={batch_id}"
+        # A retried batch covers the same input and state version, so an
+        # already committed folder for this id holds exactly its rows.
+        if not path_exists(batch.sparkSession, target):
+            commit_output(batch.sparkSession, target,
+                          lambda t: batch.write.mode("errorifexists").parquet(t))
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -66,10 +74,7 @@ def start_changelog(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> DataFrame:
-    """The current table of a changelog: for each key, the row of its latest
-    batch. NULL key values form their own groups."""
-    log = spark.read.parquet(sink_path)
+def _latest_per_key(log: DataFrame, key_cols: list[str]) -> DataFrame:
     value_cols = [c for c in log.columns if c not in key_cols and c != "batch"]
     latest = log.groupBy(*key_cols).agg(
         F.max_by(F.struct(*value_cols), F.col("batch")).alias("_latest")
@@ -77,6 +82,62 @@ def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> Dat
     return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in value_cols])
 
 
+def _snapshots(spark: SparkSession, sink_path: str) -> list[int]:
+    """Batch ids of the compacted snapshots of a changelog, oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("_snapshot-batch-") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            ids.append(int(name.rsplit("-", 1)[1]))
+    return sorted(ids)
+
+
+def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> DataFrame:
+    """The current table of a changelog: for each key, the row of its latest
+    batch. NULL key values form their own groups.
+
+    When the changelog has been compacted (:func:`compact_changelog`), only the
+    newest snapshot and the batches after it are read; the ``batch`` partition
+    filter prunes the older batch folders at listing time."""
+    snapshots = _snapshots(spark, sink_path)
+    if not snapshots:
+        return _latest_per_key(spark.read.parquet(sink_path), key_cols)
+    upto = snapshots[-1]
+    base = spark.read.parquet(f"{sink_path}/_snapshot-batch-{upto}").withColumn(
+        "batch", F.lit(upto))
+    newer = spark.read.parquet(sink_path).where(F.col("batch") > F.lit(upto))
+    return _latest_per_key(base.unionByName(newer), key_cols)
+
+
+def compact_changelog(spark: SparkSession, sink_path: str, key_cols: list[str]) -> int | None:
+    """Write the current table of a changelog as a snapshot covering every batch
+    written so far, so later reads skip those batches. Returns the batch id the
+    snapshot covers (None for an empty changelog). Safe to run while the stream
+    is writing: batches committed after the listing stay newer than the
+    snapshot. Batch folders are left in place."""
+    log = spark.read.parquet(sink_path)
+    upto = log.agg(F.max("batch")).collect()[0][0]
+    if upto is None or upto in _snapshots(spark, sink_path):
+        return upto
+    frozen = spark.read.parquet(sink_path).where(F.col("batch") <= F.lit(upto))
+    previous = _snapshots(spark, sink_path)
+    if previous:
+        base = spark.read.parquet(f"{sink_path}/_snapshot-batch-{previous[-1]}").withColumn(
+            "batch", F.lit(previous[-1]))
+        frozen = base.unionByName(frozen.where(F.col("batch") > F.lit(previous[-1])))
+    current = _latest_per_key(frozen, key_cols)
+    commit_output(spark, f"{sink_path}/_snapshot-batch-{upto}",
+                  lambda t: current.write.mode("errorifexists").parquet(t))
+    return upto
+
+
 def start_append(
     rows: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True,
     partition_by: list[str] | None = None,

@@ -181,3 +181,21 @@ def test_ballot_load_stream_exactly_once(spark, scratch):
     assert loaded == [(1, 1, 100, 1, 2006), (3, 1, 100, 2, 2008), (4, 1, 100, 2, 2008)]
     bad = [(r.line_id, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()]
     assert bad == [(2, "bad_voter")]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch, sf001_dir):
+    lines = spark.read.parquet(f"{sf001_dir}/text_lines.parquet")
+    files = stage_files(lines, scratch, 3)
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "q")
+    deliver(files[:1], src)
+    run_changelog(spark, src, live.word_count_updates, root, ["word"])
+    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 0
+    deliver(files[1:2], src)
+    run_changelog(spark, src, live.word_count_updates, root, ["word"])
+    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 1
+    deliver(files[2:], src)
+    final = run_changelog(spark, src, live.word_count_updates, root, ["word"])
+    assert normalized(final.collect()) == normalized(text_ops.word_count(lines).collect())
+    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 2
+    again = live.read_latest(spark, f"{root}/changes", ["word"])
+    assert normalized(again.collect()) == normalized(text_ops.word_count(lines).collect())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyho.sources.files import size_on_disk
+
 # Below this many bytes on disk, a table read for CPU-heavy per-row work (regex
 # tokenizing) is spread round-robin over the session's task slots first. A small
 # table written as one Parquet row group is otherwise read, tokenized and
@@ -16,14 +18,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def size_on_disk(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (file-system metadata only, no data read)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir``. Column pruning and filter
     pushdown reach the scan, so only the columns a query uses are read.

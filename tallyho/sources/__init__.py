@@ -7,7 +7,7 @@ from tallyho.sources.ballot_files import (
     read_ballot_snapshots,
     read_ballots,
 )
-from tallyho.sources.files import commit_output, path_exists
+from tallyho.sources.files import commit_output, list_names, path_exists, size_on_disk
 from tallyho.sources.key_value import (
     key_value_lines,
     parse_key_value,
@@ -20,6 +20,7 @@ from tallyho.sources.text import read_text_lines
 __all__ = [
     "commit_output",
     "key_value_lines",
+    "list_names",
     "malformed_reason",
     "parse_ballot_lines",
     "parse_key_value",
@@ -29,6 +30,7 @@ __all__ = [
     "read_ballots",
     "read_key_value",
     "read_text_lines",
+    "size_on_disk",
     "sort_by_key",
     "write_key_value",
 ]

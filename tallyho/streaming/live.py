@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyho.functions.text import tokens
 from tallyho.operators.tallies import BALLOT_ROW_COLUMNS
 from tallyho.sources.ballot_files import parse_ballot_lines, quarantine_ballot_lines
-from tallyho.sources.files import commit_output, path_exists
+from tallyho.sources.files import commit_output, list_names, path_exists
 
 
 def read_stream(
@@ -83,20 +83,9 @@ def _latest_per_key(log: DataFrame, key_cols: list[str]) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, sink_path: str) -> list[int]:
-    """Batch ids of the compacted snapshots of a changelog, oldest first."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("_snapshot-batch-") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name.rsplit("-", 1)[1]))
-    return sorted(ids)
+    """Batch ids of the complete compacted snapshots of a changelog, oldest first."""
+    names = list_names(spark, sink_path, complete_only=True)
+    return sorted(int(n.rsplit("-", 1)[1]) for n in names if n.startswith("_snapshot-batch-"))
 
 
 def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> DataFrame:

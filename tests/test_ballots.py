@@ -270,3 +270,20 @@ def test_ballot_dedup(spark):
                (1, None, None, 2006, t, t), (1, 1, 2, 2006, t, t)]
     b = spark.createDataFrame(rows_in, SCHEMA + ", cast_at timestamp, received_at timestamp")
     assert tallies.ballot_dedup(b).count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_voters_within_five_percent(spark, folder, sf01_dir, odd_dir):
+    from tallyho.plans import elections
+    from tallyho.plans.tables import read_table
+
+    data_dir = sf01_dir if folder == "sf0.01" else odd_dir
+    exact = {
+        (r.county_id, r.year): r.n
+        for r in read_table(spark, data_dir, "ballots").groupBy("county_id", "year")
+        .agg(F.count_distinct("voter_id").alias("n")).collect()
+    }
+    est = {(r.county_id, r.year): r.voters
+           for r in elections.approx_distinct_voters_by_county(spark, data_dir).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

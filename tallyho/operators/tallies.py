@@ -152,13 +152,73 @@ def conflicting_voters(ballots: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_voters_by_county(ballots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(county_id, year, voters)``: HyperLogLog++ estimate of distinct voters
-    per county and year. Sketches merge map-side, so a hot county costs one
-    fixed-size sketch per task in the shuffle."""
-    return ballots.groupBy("county_id", "year").agg(
-        F.approx_count_distinct("voter_id", rsd=rsd).cast("double").alias("voters")
+# Groups estimated below this many distinct values are counted exactly.
+EXACT_BELOW = 1000
+# Most small-group keys broadcast to the exact pass; beyond it every group is
+# counted exactly with a shuffle keyed by (group, value), which no hot group skews.
+SMALL_GROUP_BROADCAST_LIMIT = 1_000_000
+
+
+def approx_distinct_by_group(
+    df: DataFrame, group_cols: list[str], value_col: str, rsd: float = 0.01,
+    exact_below: int = EXACT_BELOW,
+) -> DataFrame:
+    """``(*group_cols, estimate)``: distinct ``value_col`` values per group,
+    estimated with HyperLogLog++ (relative standard deviation ``rsd``) and made
+    exact for groups estimated below ``exact_below``.
+
+    Why both: in a small group a single hash collision between two values is a
+    large relative error (one voter in twelve is 8%), whatever the sketch size.
+    Large groups keep the sketch, which merges map-side and shuffles one
+    fixed-size sketch per task. The per-group estimates are persisted (one row
+    per group) and the small groups counted; when there are at most
+    ``SMALL_GROUP_BROADCAST_LIMIT`` of them their keys are broadcast and only
+    their rows are counted exactly, deduplicated by (group, value) before any
+    group-keyed shuffle. Beyond the limit every group is counted exactly the
+    same way. NULL group keys are matched null-safely. Runs one job to size
+    the small groups."""
+    est = df.groupBy(*group_cols).agg(
+        F.approx_count_distinct(value_col, rsd=rsd).alias("_estimate")
+    ).persist()
+    small = est.where(F.col("_estimate") < F.lit(exact_below)).select(
+        *[F.col(c).alias(f"_k_{c}") for c in group_cols]
+    )
+    n_small = small.count()
+    if n_small == 0:
+        return est.select(*group_cols, F.col("_estimate").cast("double").alias("estimate"))
+
+    def same_group():
+        cond = None
+        for c in group_cols:
+            eq = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+            cond = eq if cond is None else cond & eq
+        return cond
+
+    rows = df.select(*group_cols, value_col)
+    if n_small <= SMALL_GROUP_BROADCAST_LIMIT:
+        rows = rows.join(F.broadcast(small), same_group(), "left_semi")
+    exact = (
+        rows.groupBy(*group_cols)
+        .agg(F.count_distinct(value_col).alias("_exact"))
+        .select(*[F.col(c).alias(f"_k_{c}") for c in group_cols], "_exact")
     )
+    joined = est.join(exact, same_group(), "left")
+    return joined.select(
+        *group_cols,
+        F.when(F.col("_estimate") < F.lit(exact_below), F.col("_exact"))
+        .otherwise(F.col("_estimate")).cast("double").alias("estimate"),
+    )
+
+
+def approx_distinct_voters_by_county(
+    ballots: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """``(county_id, year, voters)``: distinct voters per county and year (NULL
+    county as its own group), repeated and conflicting ballots counted once.
+    See :func:`approx_distinct_by_group` for the estimate."""
+    return approx_distinct_by_group(
+        ballots, ["county_id", "year"], "voter_id", rsd, exact_below
+    ).withColumnRenamed("estimate", "voters")
 
 
 def late_ballot_counts(ballots: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

@@ -287,3 +287,11 @@ def test_approx_distinct_voters_within_five_percent(spark, folder, sf01_dir, odd
            for r in elections.approx_distinct_voters_by_county(spark, data_dir).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approx_distinct_small_groups_exact_and_null_group(spark):
+    rows = [(v, c, 1, 2006) for c in (1, 2) for v in range(c * 7)]
+    rows += [(5, None, 1, 2006), (5, None, 2, 2006), (1, 1, 1, 2006)]
+    b = spark.createDataFrame(rows, SCHEMA)
+    got = rows(tallies.approx_distinct_voters_by_county(b))
+    assert got == [(1, 2006, 7.0), (2, 2006, 14.0), (None, 2006, 1.0)]

@@ -120,3 +120,8 @@ def test_heavy_hitters_bounds(spark, sf01_dir):
     assert must <= set(got)
     assert all(counts[w] >= 0.0025 * total for w in got)
     assert all(abs(got[w] - counts[w]) <= 0.02 * counts[w] for w in got)
+
+
+def test_approx_distinct_words_small_corpus_is_exact(spark):
+    df = lines_df(spark, [" ".join(f"w{i}" for i in range(300)), "w1 w2 x"])
+    assert ops.approx_distinct_words(df).collect()[0].distinct_words == 301.0

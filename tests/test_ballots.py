@@ -290,8 +290,8 @@ def test_approx_distinct_voters_within_five_percent(spark, folder, sf01_dir, odd
 
 
 def test_approx_distinct_small_groups_exact_and_null_group(spark):
-    rows = [(v, c, 1, 2006) for c in (1, 2) for v in range(c * 7)]
-    rows += [(5, None, 1, 2006), (5, None, 2, 2006), (1, 1, 1, 2006)]
-    b = spark.createDataFrame(rows, SCHEMA)
+    data = [(v, c, 1, 2006) for c in (1, 2) for v in range(c * 7)]
+    data += [(5, None, 1, 2006), (5, None, 2, 2006), (1, 1, 1, 2006)]
+    b = spark.createDataFrame(data, SCHEMA)
     got = rows(tallies.approx_distinct_voters_by_county(b))
     assert got == [(1, 2006, 7.0), (2, 2006, 14.0), (None, 2006, 1.0)]

@@ -188,9 +188,12 @@ def hourly_tally_updates(
 
 
 def dedup_rows(ballots: DataFrame, lateness: str | None = None, time_col: str = "received_at") -> DataFrame:
-    """Each distinct ballot row once. Without ``lateness`` every seen row is kept
-    as state (a replay may come any time later); with it, rows are remembered
-    only for that long after ``time_col`` (bounded state)."""
+    """Each distinct ballot row once, with Spark's streaming deduplication.
+    Without ``lateness`` every seen row is kept as state (a replay may come any
+    time later); with it, rows are remembered only for that long after
+    ``time_col`` (bounded state). Rows are shuffled by content with no map-side
+    combine; :func:`row_sightings` with :func:`start_first_sightings` combines
+    copies before the shuffle."""
     rows = ballots.select(*BALLOT_ROW_COLUMNS)
     if lateness is None:
         return rows.dropDuplicates(list(BALLOT_ROW_COLUMNS))
@@ -199,6 +202,53 @@ def dedup_rows(ballots: DataFrame, lateness: str | None = None, time_col: str =
     )
 
 
+def row_sightings(rows: DataFrame, columns: list[str] | tuple[str, ...] = BALLOT_ROW_COLUMNS) -> DataFrame:
+    """Running ``(*columns, _first_seen, _last_seen)`` per distinct row: the
+    micro-batch times at which the row was first and last seen (NULL equals
+    NULL). ``current_timestamp()`` is constant within a micro-batch and recorded
+    with its offsets, so a retried batch sees the same time. As an aggregate it
+    combines identical rows map-side, so a burst of replayed copies reaches the
+    shuffle as one row per task."""
+    stamped = rows.select(*columns, F.current_timestamp().alias("_seen"))
+    return stamped.groupBy(*columns).agg(
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")
+    )
+
+
+def start_first_sightings(
+    sightings: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Append each distinct row once to ``sink_path``: in update mode a batch
+    emits the rows it touched, and a row is new exactly when its first and last
+    sighting are the same micro-batch. Each batch's new rows are committed once
+    to ``sink_path/batch=<id>``; a retried batch finds its folder and writes
+    nothing. (Two batches never share a timestamp: each starts after the
+    previous one has run its jobs.)"""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink_path}/batch={batch_id}"
+        if path_exists(batch.sparkSession, target):
+            return
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).drop(
+            "_first_seen", "_last_seen")
+        commit_output(batch.sparkSession, target,
+                      lambda t: new.write.mode("errorifexists").parquet(t))
+
+    writer = (
+        sightings.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(write_batch)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_first_sightings(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The rows appended by :func:`start_first_sightings`, without batch ids."""
+    return spark.read.parquet(sink_path).drop("batch")
+
+
 def voter_choice_updates(ballots: DataFrame, before: int = 2006, after: int = 2008) -> DataFrame:
     """Running per-voter state ``(voter_id, b_lo, b_hi, a_lo, a_hi)``: lowest and
     highest non-NULL party seen in each year. Four numbers per voter, kept by

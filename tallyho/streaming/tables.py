@@ -67,11 +67,13 @@ def streaming_hourly_tally_watermarked(
 
 
 def streaming_ballot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct ballot row once, as appended by the dedup stream."""
+    """Every distinct ballot row once, as appended by the dedup stream; copies
+    of a row are combined map-side before the stateful shuffle."""
     ballots = _table_stream(spark, data_dir, "ballots")
     root = fresh_path(spark, "stream-ballot-dedup")
-    live.start_append(live.dedup_rows(ballots), f"{root}/rows", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/rows")
+    live.start_first_sightings(live.row_sightings(ballots), f"{root}/rows",
+                               f"{root}/checkpoint").awaitTermination()
+    return live.read_first_sightings(spark, f"{root}/rows")
 
 
 def streaming_party_switchers(spark: SparkSession, data_dir: str) -> DataFrame:

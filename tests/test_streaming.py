@@ -132,6 +132,30 @@ def test_dedup_stream_drops_replays_across_batches(spark, scratch):
     assert normalized(got) == normalized([a, b, c])
 
 
+def test_first_sightings_pass_each_row_once_and_combine_copies(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "q")
+    os.makedirs(src)
+    a = (1, 10, 1, 2006, T0, T0)
+    b = (2, None, None, 2006, T0, T0)
+    c = (1, 10, 2, 2006, T0, T0)
+    _write_step(spark, [a] * 50 + [b, b], src, "step1")
+
+    def run():
+        stream = live.read_stream(spark, src, max_files_per_trigger=1)
+        live.start_first_sightings(live.row_sightings(stream), f"{root}/rows",
+                                   f"{root}/ck").awaitTermination()
+
+    run()
+    _write_step(spark, [a, b, c, c], src, "step2")
+    run()
+    run()
+    got = live.read_first_sightings(spark, f"{root}/rows").collect()
+    assert normalized(got) == normalized([a, b, c])
+    plan = live.row_sightings(spark.createDataFrame([a], BALLOT_SCHEMA))._jdf.queryExecution()
+    physical = plan.executedPlan().toString()
+    assert physical.index("Exchange") < physical.rindex("HashAggregate")
+
+
 def test_watermarked_tally_drops_arrivals_after_allowance(spark, scratch):
     src, root = os.path.join(scratch, "src"), os.path.join(scratch, "q")
     os.makedirs(src)

@@ -26,21 +26,21 @@ def _ballot_lines(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return lines.where(F.col("election_year") == F.lit(year))
 
 
-def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` as written by the word-count job over ``text_lines``."""
     out = fresh_path(spark, "word-count-job")
     jobs.count_words_job(read_table(spark, data_dir, "text_lines", spread=True), out)
     return read_key_value(spark, out, [("word", "string")], "n")
 
 
-def palindrome_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def palindrome_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` as written by the palindrome job over ``text_lines``."""
     out = fresh_path(spark, "palindrome-count-job")
     jobs.count_palindromes_job(read_table(spark, data_dir, "text_lines", spread=True), out)
     return read_key_value(spark, out, [("word", "string")], "n")
 
 
-def election_winner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_totals_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(party_id, votes)`` as written by the party-total job over the later
     election's ballot files."""
     out = fresh_path(spark, "party-totals-job")
@@ -49,7 +49,7 @@ def election_winner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_key_value(spark, out, [("party_id", "int")], "votes")
 
 
-def monolithic_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_tally_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(county_id, party_id, votes)`` as written by the county tally job over
     the earlier election's ballot files."""
     out = fresh_path(spark, "county-tally-job")
@@ -58,7 +58,7 @@ def monolithic_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_key_value(spark, out, [("county_id", "int"), ("party_id", "int")], "votes")
 
 
-def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def swing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(county_id, party_id, votes_before, votes_after, swing_pct)`` of every
     cell, computed from the swing job's saved per-year tally (the written swing
     files hold the cells with a defined swing)."""
@@ -70,7 +70,7 @@ def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.swing_from_counts(spark.read.parquet(paths["counts"]), BEFORE, AFTER)
 
 
-def party_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(voter_id, from_party, to_party)`` as written to the switcher files of
     the voter-transition job."""
     work = fresh_path(spark, "party-change-job")

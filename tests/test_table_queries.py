@@ -63,13 +63,13 @@ CASES = {
     "result_file_validation": (results.result_file_validation, results.RESULT_FILE_VALIDATION_SQL),
     "transitions_from_switcher_files": (results.transitions_from_switcher_files,
                                         results.TRANSITIONS_FROM_SWITCHER_FILES_SQL),
-    "word_count_job": (file_jobs.word_count_job, corpus.WORD_COUNT_SQL),
-    "palindrome_count_job": (file_jobs.palindrome_count_job, corpus.PALINDROME_COUNT_SQL),
-    "election_winner_job": (file_jobs.election_winner_job, results.PARTY_TOTALS_FROM_LINES_SQL),
-    "monolithic_county_job": (file_jobs.monolithic_county_job,
+    "word_count_files": (file_jobs.word_count_files, corpus.WORD_COUNT_SQL),
+    "palindrome_count_files": (file_jobs.palindrome_count_files, corpus.PALINDROME_COUNT_SQL),
+    "party_totals_files": (file_jobs.party_totals_files, results.PARTY_TOTALS_FROM_LINES_SQL),
+    "county_tally_files": (file_jobs.county_tally_files,
                               results.COUNTY_PARTY_COUNTS_FROM_LINES_SQL),
-    "fraud_detection_job": (file_jobs.fraud_detection_job, results.SWING_FROM_LINES_SQL),
-    "party_change_job": (file_jobs.party_change_job, results.SWITCHERS_FROM_LINES_SQL),
+    "swing_files": (file_jobs.swing_files, results.SWING_FROM_LINES_SQL),
+    "party_change_files": (file_jobs.party_change_files, results.SWITCHERS_FROM_LINES_SQL),
     "ballot_load": (file_jobs.ballot_load, results.BALLOT_LOAD_SQL),
     "streaming_word_count": (streams.streaming_word_count, corpus.WORD_COUNT_SQL),
     "streaming_ballot_load": (streams.streaming_ballot_load, results.BALLOT_LOAD_SQL),

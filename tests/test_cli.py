@@ -24,3 +24,23 @@ def test_cli_word_count_and_party_change(spark, scratch):
     totals = os.path.join(scratch, "totals")
     run(spark, build_parser().parse_args(["party-totals", b06, totals]))
     assert read_part_lines(totals) == ["1\t3", "2\t1", "3\t4"]
+
+
+def test_cli_palindromes_county_tally_and_swing(spark, scratch):
+    corpus = write_lines(os.path.join(scratch, "corpus"), "a.txt", ["noon did Did", "x noon,"])
+    pal = os.path.join(scratch, "pal")
+    run(spark, build_parser().parse_args(["palindromes", corpus, pal]))
+    assert read_part_lines(pal) == ["did\t1", "noon\t1", "x\t1"]
+
+    b06 = write_lines(os.path.join(scratch, "2006"), "p.tsv", BALLOTS_2006)
+    b08 = write_lines(os.path.join(scratch, "2008"), "p.tsv", BALLOTS_2008)
+    tally = os.path.join(scratch, "tally")
+    run(spark, build_parser().parse_args(["county-tally", b06, tally]))
+    assert read_part_lines(tally) == ["100 1\t2", "100 2\t1", "100 3\t1", "200 1\t1", "200 3\t3"]
+
+    work = os.path.join(scratch, "swing")
+    args = ["swing", b06, b08, work, "--years", "2006", "2008",
+            "--drop-malformed", os.path.join(scratch, "q")]
+    run(spark, build_parser().parse_args(args))
+    assert read_part_lines(os.path.join(work, "swing")) == [
+        "100 1\t0", "100 2\t100", "100 3\t-100", "200 1\t-100", "200 3\t-33"]

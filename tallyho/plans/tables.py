@@ -22,11 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """The Parquet table ``name`` under ``data_dir``. Column pruning and filter
     pushdown reach the scan, so only the columns a query uses are read.
 
-    With ``spread=True`` a table smaller than ``SPREAD_LIMIT_BYTES`` is
-    repartitioned round-robin over ``defaultParallelism`` tasks, for queries
-    whose per-row work outweighs one small shuffle."""
+    With ``spread=True`` a table smaller than ``SPREAD_LIMIT_BYTES`` and held in
+    fewer files than ``defaultParallelism`` is repartitioned round-robin over
+    that many tasks, for queries whose per-row work outweighs one small
+    shuffle."""
     path = table_path(data_dir, name)
     df = spark.read.parquet(path)
-    if spread and size_on_disk(spark, path) < SPREAD_LIMIT_BYTES:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if size_on_disk(spark, path) < SPREAD_LIMIT_BYTES and len(df.inputFiles()) < slots:
+            df = df.repartition(slots)
     return df

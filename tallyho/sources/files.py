@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """Total bytes under ``path`` (file-system metadata only, no data read)."""
     fs, p = _fs(spark, path)

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyho.plans.tables import table_path
 from tallyho.session import fresh_path
+from tallyho.sources.files import is_directory
 from tallyho.streaming import live
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a file stream."""
+    """The table ``name`` of ``data_dir`` as a file stream: a folder table
+    streams its files, a single-file table streams that one file."""
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return live.read_stream(spark, path)
     return live.read_stream(spark, data_dir.rstrip("/"), file_glob=f"{name}.parquet")
 
 

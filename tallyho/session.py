@@ -13,9 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Partial (map-side) aggregation must stay on: hot words, counties and
-    # parties collapse to one row per task before the shuffle.
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (per word, per voter, per distinct row) grows with the
     # data; RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -10,9 +10,10 @@ committed atomically once; a retried batch finds its folder and writes nothing,
 so a retry never duplicates. The current table is the latest row per key over
 the changelog (:func:`read_latest`), which costs one aggregate and never
 rewrites unchanged groups; :func:`compact_changelog` snapshots it so later
-reads skip the batches already covered. Append-only results
-(deduplicated rows, loaded ballots, closed windows) use Spark's exactly-once
-file sink instead.
+reads skip the batches already covered. Deduplicated rows use the same
+per-batch commits, keeping only rows first seen in the batch. Other
+append-only results (loaded ballots, closed windows) use Spark's exactly-once
+file sink.
 """
 
 from __future__ import annotations

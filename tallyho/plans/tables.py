@@ -12,6 +12,9 @@ from tallyho.sources.files import size_on_disk
 # partially aggregated by a single task; shuffling a few hundred MB costs less
 # than that. Large tables split into many tasks at the scan and are never spread.
 SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
+# At most one spread task per this many bytes on disk, so a small table on a
+# large cluster is not cut into thousands of near-empty tasks.
+SPREAD_BYTES_PER_TASK = 512 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,13 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     pushdown reach the scan, so only the columns a query uses are read.
 
     With ``spread=True`` a table smaller than ``SPREAD_LIMIT_BYTES`` and held in
-    fewer files than ``defaultParallelism`` is repartitioned round-robin over
-    that many tasks, for queries whose per-row work outweighs one small
-    shuffle."""
+    fewer files than it would get tasks is repartitioned round-robin over
+    ``min(defaultParallelism, size / SPREAD_BYTES_PER_TASK)`` tasks, for
+    queries whose per-row work outweighs one small shuffle."""
     path = table_path(data_dir, name)
     df = spark.read.parquet(path)
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if size_on_disk(spark, path) < SPREAD_LIMIT_BYTES and len(df.inputFiles()) < slots:
-            df = df.repartition(slots)
+        size = size_on_disk(spark, path)
+        tasks = min(spark.sparkContext.defaultParallelism, -(-size // SPREAD_BYTES_PER_TASK))
+        if size < SPREAD_LIMIT_BYTES and len(df.inputFiles()) < tasks:
+            df = df.repartition(tasks)
     return df

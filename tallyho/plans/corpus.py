@@ -148,6 +148,13 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM docu
 GROUP BY word
 """
 
+APPROX_TOP_WORDS_SQL = r"""
+WITH wc AS (""" + WORD_COUNT_SQL + r""")
+SELECT word, CAST(n AS DOUBLE) AS est_n
+FROM wc
+WHERE CAST(n AS DOUBLE) >= CAST(0.005 AS DOUBLE) * (SELECT CAST(sum(n) AS DOUBLE) FROM wc)
+"""
+
 WORD_COUNT_LINES_SQL = r"""
 SELECT word || chr(9) || CAST(n AS VARCHAR) AS line FROM (""" + WORD_COUNT_SQL + r""")
 """

@@ -17,6 +17,7 @@ CASES = {
     "word_count_by_book": (corpus.word_count_by_book, corpus.WORD_COUNT_BY_BOOK_SQL),
     "corpus_token_stats": (corpus.corpus_token_stats, corpus.CORPUS_TOKEN_STATS_SQL),
     "documents_word_count": (corpus.documents_word_count, corpus.DOCUMENTS_WORD_COUNT_SQL),
+    "approx_top_words": (corpus.approx_top_words, corpus.APPROX_TOP_WORDS_SQL),
     "word_count_lines": (corpus.word_count_lines, corpus.WORD_COUNT_LINES_SQL),
     "word_count_round_trip": (corpus.word_count_round_trip, corpus.WORD_COUNT_SQL),
     "party_totals": (elections.party_totals, elections.PARTY_TOTALS_SQL),

@@ -25,10 +25,12 @@ def _ballots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def party_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per party in the later election, every ballot row counted (who got how many votes)."""
     return tallies.party_totals(_ballots(spark, data_dir), AFTER)
 
 
 def county_party_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per county and party in the earlier election; cells without ballots are absent."""
     return tallies.county_party_counts(_ballots(spark, data_dir), BEFORE)
 
 
@@ -39,26 +41,32 @@ def county_party_counts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_party_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per county, party and year over the whole feed, keeping the year as a column."""
     return tallies.county_party_year_counts(_ballots(spark, data_dir))
 
 
 def voter_party_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballots per voter, party and year: exposes repeated and conflicting ballots before pairing."""
     return tallies.voter_party_year_counts(_ballots(spark, data_dir))
 
 
 def election_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party or parties with the most votes in the later election; spoiled ballots never win."""
     return tallies.election_winner(_ballots(spark, data_dir), AFTER)
 
 
 def monolithic_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's leading party in the earlier election with its share of all the county's ballots."""
     return tallies.monolithic_counties(_ballots(spark, data_dir), BEFORE, min_share=0.0)
 
 
 def party_totals_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes per year and party with the party's code and name, for reports."""
     return tallies.party_totals_named(_ballots(spark, data_dir), read_table(spark, data_dir, "parties"))
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County and party codes on ballots that the lookup tables do not know, with their ballot counts."""
     return tallies.orphan_codes(
         _ballots(spark, data_dir),
         read_table(spark, data_dir, "counties"),
@@ -67,14 +75,17 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ballot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ballot feed with exact repeated rows (replayed batches) removed."""
     return tallies.ballot_dedup(_ballots(spark, data_dir))
 
 
 def conflicting_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters who named two or more parties in one election, with those parties and their ballot count."""
     return tallies.conflicting_voters(_ballots(spark, data_dir))
 
 
 def approx_distinct_voters_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct voters per county and year, estimated (exact for small counties)."""
     return tallies.approx_distinct_voters_by_county(_ballots(spark, data_dir))
 
 
@@ -88,82 +99,102 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county and party's ballot counts in both elections side by side, zero-filled."""
     return snapshots.pair_period_counts(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def vote_swing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage change of each county and party's count from the earlier to the later election."""
     return snapshots.vote_swing(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def flag_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County and party cells whose count grew by more than 50%: a screen for suspicious jumps."""
     return snapshots.flag_swings(_ballots(spark, data_dir), BEFORE, AFTER, threshold_pct=50)
 
 
 def pair_voter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voter's party in both elections, for voters with one clear choice in each."""
     return snapshots.pair_voter_choices(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def party_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters whose party changed between the elections, with the direction of the change."""
     return snapshots.party_switchers(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switchers per ordered party pair: the transition matrix without its diagonal."""
     return snapshots.transition_counts(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def full_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired voters per ordered party pair, stayers included."""
     return snapshots.full_transition_matrix(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def switcher_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of voters who changed party (one row)."""
     return snapshots.switcher_total(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def net_party_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per party, switchers gained, lost and the net change."""
     return snapshots.net_party_flow(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def unpaired_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters who voted in only one of the two elections and how many ballots they cast there."""
     return snapshots.unpaired_voters(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def county_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switchers per county of the earlier election and party pair."""
     return snapshots.county_transition_counts(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def county_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voters who voted in a different county in the later election."""
     return snapshots.county_movers(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def county_turnout_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballots per county in both elections and the change."""
     return snapshots.county_turnout_change(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transition matrix normalized per earlier party: where each party's voters went."""
     return snapshots.transition_shares(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def late_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballots per year and county that reached the tally more than a day after casting."""
     return tallies.late_ballot_counts(_ballots(spark, data_dir), late_after_hours=24.0)
 
 
 def party_share_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's share of its county's ballots per year."""
     return leaders.party_share_by_county(_ballots(spark, data_dir))
 
 
 def share_swing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in each party's share of a county's ballots between the elections, in points."""
     return leaders.share_swing(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def county_leaders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading party or parties of each county per year, with votes and share."""
     return leaders.county_leaders_by_year(_ballots(spark, data_dir))
 
 
 def flipped_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties whose leading party changed between the elections."""
     return leaders.flipped_counties(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
 def party_county_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties led by each party per year, and how many of those are shared in a tie."""
     return leaders.party_county_wins(_ballots(spark, data_dir))
 
 

@@ -8,6 +8,7 @@ Run with ``spark-submit`` (or ``python -m tallyho.cli`` for a local session)::
     python -m tallyho.cli county-tally BALLOTS_PATH OUTPUT [--drop-malformed QUARANTINE]
     python -m tallyho.cli swing        BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
     python -m tallyho.cli party-change BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
+    python -m tallyho.cli load-ballots OUTPUT --year 2006 PATH --year 2008 PATH
 
 Paths may be files or folders on any file system Spark can reach. Outputs must
 not exist yet; each appears only once complete.
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from tallyho.plans import jobs
 from tallyho.session import create_session
+from tallyho.sources.ballot_files import read_ballot_lines
 from tallyho.sources.text import read_text_lines
 
 
@@ -49,6 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("work")
         p.add_argument("--years", nargs=2, type=int, default=[2006, 2008])
         p.add_argument("--drop-malformed", metavar="QUARANTINE", default=None)
+    p = sub.add_parser("load-ballots", help="typed ballots (by year) plus a quarantine, in one folder")
+    p.add_argument("output")
+    p.add_argument("--year", nargs=2, action="append", metavar=("YEAR", "PATH"), required=True)
     return parser
 
 
@@ -64,6 +69,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "county-tally":
         jobs.county_party_counts_job(_lines(spark, args.input), args.output, on_malformed=mode,
                                      quarantine_path=args.drop_malformed)
+    elif args.command == "load-ballots":
+        paths = {int(year): path for year, path in args.year}
+        jobs.load_ballots_job(read_ballot_lines(spark, paths), args.output)
     else:
         before, after = args.years
         by_year = {before: _lines(spark, args.before), after: _lines(spark, args.after)}

@@ -4,6 +4,7 @@ from tallyho.sources.ballot_files import (
     malformed_reason,
     parse_ballot_lines,
     quarantine_ballot_lines,
+    read_ballot_lines,
     read_ballot_snapshots,
     read_ballots,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "parse_key_value",
     "path_exists",
     "quarantine_ballot_lines",
+    "read_ballot_lines",
     "read_ballot_snapshots",
     "read_ballots",
     "read_key_value",

@@ -103,3 +103,24 @@ def read_ballot_snapshots(
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def read_ballot_lines(spark: SparkSession, paths_by_year: dict[int, str]) -> DataFrame:
+    """Raw lines of several elections' ballot files as
+    ``(line_id, election_year, file_name, line)``, the input of the load job.
+
+    ``file_name`` comes from the file metadata column; ``line_id`` is unique
+    across all inputs and stable when a task is retried (it is derived from the
+    input split and the row's position in it), though not consecutive."""
+    frames = [
+        spark.read.text(path).select(
+            F.lit(int(year)).alias("election_year"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("value").alias("line"),
+        )
+        for year, path in paths_by_year.items()
+    ]
+    lines = frames[0]
+    for frame in frames[1:]:
+        lines = lines.unionByName(frame)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")

@@ -44,3 +44,19 @@ def test_cli_palindromes_county_tally_and_swing(spark, scratch):
     run(spark, build_parser().parse_args(args))
     assert read_part_lines(os.path.join(work, "swing")) == [
         "100 1\t0", "100 2\t100", "100 3\t-100", "200 1\t-100", "200 3\t-33"]
+
+
+def test_cli_load_ballots(spark, scratch):
+    b06 = write_lines(os.path.join(scratch, "2006"), "p.tsv", BALLOTS_2006)
+    b08 = write_lines(os.path.join(scratch, "2008"), "p.tsv", BALLOTS_2008)
+    out = os.path.join(scratch, "loaded")
+    run(spark, build_parser().parse_args(["load-ballots", out, "--year", "2006", b06,
+                                          "--year", "2008", b08]))
+    typed = spark.read.parquet(os.path.join(out, "ballots"))
+    assert typed.columns == ["line_id", "voter_id", "county_id", "party_id", "year"]
+    assert typed.count() == 16
+    assert typed.select("line_id").distinct().count() == 16
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.line, r.reason, r.election_year) for r in bad] == [
+        ("voter\tcounty\tparty", "bad_voter", 2008)]
+    assert bad[0].file_name.endswith("p.tsv")

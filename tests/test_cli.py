@@ -60,3 +60,21 @@ def test_cli_load_ballots(spark, scratch):
     assert [(r.line, r.reason, r.election_year) for r in bad] == [
         ("voter\tcounty\tparty", "bad_voter", 2008)]
     assert bad[0].file_name.endswith("p.tsv")
+
+
+def test_operators_run_on_the_loaded_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tallyho.operators import snapshots, tallies
+
+    b06 = write_lines(os.path.join(scratch, "2006"), "p.tsv", BALLOTS_2006)
+    b08 = write_lines(os.path.join(scratch, "2008"), "p.tsv", BALLOTS_2008)
+    out = os.path.join(scratch, "loaded")
+    run(spark, build_parser().parse_args(["load-ballots", out, "--year", "2006", b06,
+                                          "--year", "2008", b08]))
+    typed = spark.read.parquet(os.path.join(out, "ballots"))
+    pairs = sorted(tuple(r) for r in snapshots.transition_counts(typed).collect())
+    assert pairs == [(1, 2, 1), (3, 1, 1), (3, 2, 1)]
+    plan = tallies.party_totals(typed, 2008)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    assert tallies.party_totals(typed, 2008).agg(F.sum("votes")).collect()[0][0] == 8

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyho.operators import leaders, snapshots, tallies
 
-# (voter_id, county_id, party in 2006, party in 2008); None = did not vote.
+# Made-up voters for the test: (voter_id, county_id, party in 2006, party in 2008);
+# None = did not vote.
 VOTERS = [
     (1, 100, 1, 1),
     (2, 100, 1, 2),

@@ -48,6 +48,7 @@ def test_read_ballots_keeps_leading_zeros_and_ignores_extra_fields(spark, scratc
     assert got == [(3, 100, 1), (5, 1, 1), (7, 347, 2)]
 
 
+# Malformed ballot lines below are made up for the test.
 @pytest.mark.parametrize("bad", ["", "2\t100", "4\t100\t", "voter\tcounty\tparty", "1 100\t1\t1",
                                  "-1\t100\t1", "1\t100\t 1", "1\t3000000000\t1", "1\t١٢\t1"])
 def test_read_ballots_fails_on_malformed(spark, scratch, bad):
@@ -64,6 +65,7 @@ def test_validation_survives_column_pruning(spark, scratch):
 
 
 def test_quarantine_reasons(spark):
+    # made-up malformed and valid ballot lines
     lines = ["voter\tcounty\tparty", "", "1\t2", "1\t2\t", "12a\t1\t1", "1\t-5\t1",
              "1\t1\t3000000000", "1\t1\t1\tP", "007\t1\t1"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id long, line string")
@@ -75,6 +77,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_read_key_value_keeps_big_values_and_fails_on_malformed(spark, scratch):
+    # made-up result lines, the bad ones corrupted on purpose
     good = ["100 1\t3000000000", "100 2\t-6"]
     path = write_lines(scratch, "part-r-00000", good)
     schema = [("county_id", "int"), ("party_id", "int")]
@@ -157,6 +160,7 @@ def test_word_count_job(spark, scratch):
     assert read_part_lines(pal) == ['"5"\t1', "***\t1", "a\t2", "did\t2", "noon\t1"]
 
 
+# Made-up ballot files for two elections; the header line in 2008 is malformed on purpose.
 BALLOTS_2006 = ["1\t100\t1", "2\t100\t1", "3\t100\t2", "4\t100\t3", "5\t200\t3", "6\t200\t3",
                 "7\t200\t3", "8\t200\t1"]
 BALLOTS_2008 = ["1\t100\t1", "2\t100\t2", "3\t100\t2", "4\t100\t1", "5\t200\t3", "6\t200\t3",

@@ -88,6 +88,7 @@ def _write_step(spark, rows, folder, name):
             shutil.move(os.path.join(tmp, f), os.path.join(folder, f"{name}.parquet"))
 
 
+# Made-up ballots below are cast and received at invented times.
 T0 = dt.datetime(2008, 11, 4, 9, 15)
 
 

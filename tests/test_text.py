@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyho.operators import text as ops
 
+# A made-up corpus with separators, punctuation and palindromes.
 CORPUS = ["did Did did. did", 'a\tnoon  "5"', "", "*** a"]
 
 

@@ -76,11 +76,14 @@ def start_changelog(
 
 
 def _latest_per_key(log: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Per key, the values of its row in the latest batch. A key has one row
+    per batch, so taking ``max_by(column, batch)`` column by column picks one
+    row; unlike a struct-valued ``max_by`` it runs as a hash aggregate in
+    generated code."""
     value_cols = [c for c in log.columns if c not in key_cols and c != "batch"]
-    latest = log.groupBy(*key_cols).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch")).alias("_latest")
+    return log.groupBy(*key_cols).agg(
+        *[F.max_by(F.col(c), F.col("batch")).alias(c) for c in value_cols]
     )
-    return latest.select(*key_cols, *[F.col(f"_latest.{c}").alias(c) for c in value_cols])
 
 
 def _snapshots(spark: SparkSession, sink_path: str) -> list[int]:

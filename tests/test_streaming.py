@@ -224,3 +224,13 @@ def test_compacted_changelog_reads_the_same(spark, scratch, sf001_dir):
     assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 2
     again = live.read_latest(spark, f"{root}/changes", ["word"])
     assert normalized(again.collect()) == normalized(text_ops.word_count(lines).collect())
+
+
+def test_read_latest_keeps_latest_nulls(spark, scratch):
+    sink = os.path.join(scratch, "changes")
+    schema = "voter_id long, b_lo int, b_hi int"
+    spark.createDataFrame([(1, 1, 1), (2, 3, 3)], schema).write.parquet(f"{sink}/batch=0")
+    spark.createDataFrame([(1, None, None)], schema).write.parquet(f"{sink}/batch=1")
+    spark.createDataFrame([(2, 2, 3)], schema).write.parquet(f"{sink}/batch=2")
+    got = sorted(tuple(r) for r in live.read_latest(spark, sink, ["voter_id"]).collect())
+    assert got == [(1, None, None), (2, 2, 3)]

@@ -12,8 +12,3 @@ def joined_key(*cols: str | Column) -> Column:
     by this column gives the byte order of the written key."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return F.concat_ws(" ", *parts)
-
-
-def key_value_line(key_cols: list[str], value_col: str) -> Column:
-    """One unquoted result line: the joined key, a TAB, then the value."""
-    return F.concat_ws("\t", joined_key(*key_cols), F.col(value_col).cast("string"))

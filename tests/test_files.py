@@ -230,3 +230,16 @@ def test_word_count_law(spark, scratch):
     df = spark.createDataFrame([("x y x",), ("y",)], "text string")
     counts = {r.word: r.n for r in text_ops.word_count(df).collect()}
     assert sum(counts.values()) == text_ops.words(df).count()
+
+
+def test_read_ballot_snapshots_tags_years_from_paths(spark, scratch):
+    from tallyho.sources import read_ballot_snapshots
+
+    b06 = write_lines(os.path.join(scratch, "y06"), "p.tsv", BALLOTS_2006)
+    b08 = write_lines(os.path.join(scratch, "y08"), "p.tsv", BALLOTS_2008)
+    with pytest.raises(ERRORS):
+        read_ballot_snapshots(spark, {2006: b06, 2008: b08}).collect()
+    both = read_ballot_snapshots(spark, {2006: b06, 2008: b08}, on_malformed="drop")
+    assert both.columns == ["voter_id", "county_id", "party_id", "year"]
+    counts = {r.year: r["count"] for r in both.groupBy("year").count().collect()}
+    assert counts == {2006: 8, 2008: 8}

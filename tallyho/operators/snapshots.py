@@ -98,6 +98,29 @@ def flag_swings(
     return vote_swing(ballots, before, after).where(F.col("swing_pct") > F.lit(threshold_pct))
 
 
+def swing_outliers(
+    ballots: DataFrame, before: int = 2006, after: int = 2008, k: float = 3.0
+) -> DataFrame:
+    """``(county_id, party_id, swing_pct, party_median, deviation, mad)``: cells
+    whose swing is far from the same party's swing elsewhere.
+
+    For each party, ``party_median`` is the median swing over all counties with
+    a defined swing and ``mad`` the median absolute deviation from it; a cell is
+    reported when ``|swing_pct - party_median| > k * mad`` (and ``mad > 0``). A
+    robust screen that adapts to a statewide trend, where :func:`flag_swings`
+    uses a fixed threshold. The medians are exact and run as window aggregates
+    over the aggregated cells, at most one row per county and party."""
+    swings = vote_swing(ballots, before, after).where(F.col("swing_pct").isNotNull())
+    by_party = Window.partitionBy("party_id")
+    centred = swings.withColumn(
+        "party_median", F.median(F.col("swing_pct").cast("double")).over(by_party)
+    ).withColumn("deviation", F.abs(F.col("swing_pct") - F.col("party_median")))
+    spread = centred.withColumn("mad", F.median("deviation").over(by_party))
+    return spread.where(
+        (F.col("mad") > 0) & (F.col("deviation") > F.lit(k) * F.col("mad"))
+    ).select("county_id", "party_id", "swing_pct", "party_median", "deviation", "mad")
+
+
 def voter_sides(
     ballots: DataFrame, before: int = 2006, after: int = 2008, value_col: str = "party_id",
     extra: dict[str, Column] | None = None,

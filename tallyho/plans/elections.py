@@ -163,6 +163,12 @@ def county_turnout_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.county_turnout_change(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
+def county_swing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County and party cells whose swing is more than three median absolute
+    deviations from the party's median swing across counties."""
+    return snapshots.swing_outliers(_ballots(spark, data_dir), BEFORE, AFTER, k=3.0)
+
+
 def transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transition matrix normalized per earlier party: where each party's voters went."""
     return snapshots.transition_shares(_ballots(spark, data_dir), BEFORE, AFTER)
@@ -447,6 +453,20 @@ GROUP BY year, party_id
 
 SORT_BY_KEY_SQL = COUNTY_PARTY_COUNTS_SQL
 
+COUNTY_SWING_OUTLIERS_SQL = """
+WITH s AS (SELECT * FROM (""" + VOTE_SWING_SQL + """) WHERE swing_pct IS NOT NULL),
+m AS (SELECT party_id, median(CAST(swing_pct AS DOUBLE)) AS party_median FROM s GROUP BY party_id),
+d AS (
+  SELECT s.county_id, s.party_id, s.swing_pct, m.party_median,
+         abs(s.swing_pct - m.party_median) AS deviation
+  FROM s JOIN m ON s.party_id IS NOT DISTINCT FROM m.party_id
+),
+a AS (SELECT party_id, median(deviation) AS mad FROM d GROUP BY party_id)
+SELECT d.county_id, d.party_id, d.swing_pct, d.party_median, d.deviation, a.mad
+FROM d JOIN a ON d.party_id IS NOT DISTINCT FROM a.party_id
+WHERE a.mad > 0 AND d.deviation > 3.0 * a.mad
+"""
+
 TRANSITION_SHARES_SQL = """
 SELECT from_party, to_party, voters,
        CAST(voters AS DOUBLE) / CAST(sum(voters) OVER (PARTITION BY from_party) AS DOUBLE) AS share

@@ -296,3 +296,18 @@ def test_approx_distinct_small_groups_exact_and_null_group(spark):
     b = spark.createDataFrame(data, SCHEMA)
     got = rows(tallies.approx_distinct_voters_by_county(b))
     assert got == [(1, 2006, 7.0), (2, 2006, 14.0), (None, 2006, 1.0)]
+
+
+def test_swing_outliers_flags_the_cell_against_the_trend(spark):
+    # made-up counts: party 1 grows 6-15% everywhere except county 5, which triples
+    data = []
+    voter = 0
+    for county, (before, after) in enumerate([(10, 11), (20, 23), (50, 53), (40, 45), (10, 30)], start=1):
+        for year, n in ((2006, before), (2008, after)):
+            for _ in range(n):
+                voter += 1
+                data.append((voter, county, 1, year))
+    b = spark.createDataFrame(data, SCHEMA)
+    got = snapshots.swing_outliers(b).collect()
+    assert [(r.county_id, r.swing_pct) for r in got] == [(5, 200)]
+    assert got[0].party_median == 12.0 and got[0].mad == 3.0

@@ -49,6 +49,8 @@ CASES = {
                                  elections.COUNTY_TRANSITION_COUNTS_SQL),
     "county_movers": (elections.county_movers, elections.COUNTY_MOVERS_SQL),
     "county_turnout_change": (elections.county_turnout_change, elections.COUNTY_TURNOUT_CHANGE_SQL),
+    "county_swing_outliers": (elections.county_swing_outliers,
+                              elections.COUNTY_SWING_OUTLIERS_SQL),
     "transition_shares": (elections.transition_shares, elections.TRANSITION_SHARES_SQL),
     "late_ballot_counts": (elections.late_ballot_counts, elections.LATE_BALLOT_COUNTS_SQL),
     "party_share_by_county": (elections.party_share_by_county, elections.PARTY_SHARE_BY_COUNTY_SQL),

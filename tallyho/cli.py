@@ -9,6 +9,10 @@ Run with ``spark-submit`` (or ``python -m tallyho.cli`` for a local session)::
     python -m tallyho.cli swing        BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
     python -m tallyho.cli party-change BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
     python -m tallyho.cli load-ballots OUTPUT --year 2006 PATH --year 2008 PATH
+    python -m tallyho.cli stream TALLY INPUT_FOLDER OUTPUT CHECKPOINT [--once]
+        TALLY: word-count, party-totals, county-party-counts, hourly-tally,
+        switchers, dedup (INPUT_FOLDER holds Parquet ballot files, or text
+        files for word-count)
 
 Paths may be files or folders on any file system Spark can reach. Outputs must
 not exist yet; each appears only once complete.
@@ -25,6 +29,35 @@ from tallyho.plans import jobs
 from tallyho.session import create_session
 from tallyho.sources.ballot_files import read_ballot_lines
 from tallyho.sources.text import read_text_lines
+from tallyho.streaming import live
+
+
+# Live tallies: stream transformation and the changelog keys of its result.
+STREAM_TALLIES = {
+    "word-count": (live.word_count_updates, ["word"]),
+    "party-totals": (live.party_total_updates, ["year", "party_id"]),
+    "county-party-counts": (live.county_party_count_updates, ["county_id", "party_id", "year"]),
+    "hourly-tally": (live.hourly_tally_updates, ["window_start", "county_id", "party_id"]),
+    "switchers": (live.voter_choice_updates, ["voter_id"]),
+    "dedup": (None, []),
+}
+
+
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start one live tally; with ``--once`` stop after the files present now."""
+    fmt = "text" if args.tally == "word-count" else "parquet"
+    source = live.read_stream(spark, args.input, fmt=fmt,
+                              max_files_per_trigger=args.max_files_per_trigger)
+    if fmt == "text":
+        source = source.withColumnRenamed("value", "text")
+    if args.tally == "dedup":
+        query = live.start_first_sightings(live.row_sightings(source), args.output,
+                                           args.checkpoint, available_now=args.once)
+    else:
+        transform, _ = STREAM_TALLIES[args.tally]
+        query = live.start_changelog(transform(source), args.output, args.checkpoint,
+                                     available_now=args.once)
+    query.awaitTermination()
 
 
 def _lines(spark: SparkSession, path: str):
@@ -51,6 +84,14 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("work")
         p.add_argument("--years", nargs=2, type=int, default=[2006, 2008])
         p.add_argument("--drop-malformed", metavar="QUARANTINE", default=None)
+    p = sub.add_parser("stream", help="run a live tally over files arriving in a folder")
+    p.add_argument("tally", choices=sorted(STREAM_TALLIES))
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("checkpoint")
+    p.add_argument("--once", action="store_true",
+                   help="process the files present now, then stop")
+    p.add_argument("--max-files-per-trigger", type=int, default=None)
     p = sub.add_parser("load-ballots", help="typed ballots (by year) plus a quarantine, in one folder")
     p.add_argument("output")
     p.add_argument("--year", nargs=2, action="append", metavar=("YEAR", "PATH"), required=True)
@@ -69,6 +110,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "county-tally":
         jobs.county_party_counts_job(_lines(spark, args.input), args.output, on_malformed=mode,
                                      quarantine_path=args.drop_malformed)
+    elif args.command == "stream":
+        run_stream(spark, args)
     elif args.command == "load-ballots":
         paths = {int(year): path for year, path in args.year}
         jobs.load_ballots_job(read_ballot_lines(spark, paths), args.output)

@@ -78,3 +78,39 @@ def test_operators_run_on_the_loaded_table(spark, scratch):
     plan = tallies.party_totals(typed, 2008)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     assert tallies.party_totals(typed, 2008).agg(F.sum("votes")).collect()[0][0] == 8
+
+
+def test_cli_stream_once_and_resume(spark, scratch):
+    from tallyho.streaming import live
+
+    src = os.path.join(scratch, "incoming")
+    write_lines(src, "a.txt", ["a b a"])
+    out, ck = os.path.join(scratch, "changes"), os.path.join(scratch, "ck")
+    args = ["stream", "word-count", src, out, ck, "--once"]
+    run(spark, build_parser().parse_args(args))
+    write_lines(src, "b.txt", ["b c"])
+    run(spark, build_parser().parse_args(args))
+    got = sorted(tuple(r) for r in live.read_latest(spark, out, ["word"]).collect())
+    assert got == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_cli_stream_ballot_tallies(spark, scratch):
+    import datetime as dt
+
+    from tallyho.streaming import live
+
+    # made-up ballots, one row repeated
+    t = dt.datetime(2008, 11, 4, 10, 0)
+    rows = [(1, 100, 1, 2008, t, t), (1, 100, 1, 2008, t, t), (2, 100, 2, 2008, t, t)]
+    schema = "voter_id long, county_id int, party_id int, year int, cast_at timestamp, received_at timestamp"
+    src = os.path.join(scratch, "incoming")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    dedup_out = os.path.join(scratch, "rows")
+    run(spark, build_parser().parse_args(
+        ["stream", "dedup", src, dedup_out, os.path.join(scratch, "ck1"), "--once"]))
+    assert live.read_first_sightings(spark, dedup_out).count() == 2
+    totals_out = os.path.join(scratch, "totals")
+    run(spark, build_parser().parse_args(
+        ["stream", "party-totals", src, totals_out, os.path.join(scratch, "ck2"), "--once"]))
+    got = sorted(tuple(r) for r in live.read_latest(spark, totals_out, ["year", "party_id"]).collect())
+    assert got == [(2008, 1, 2), (2008, 2, 1)]

@@ -53,6 +53,10 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.tally == "dedup":
         query = live.start_first_sightings(live.row_sightings(source), args.output,
                                            args.checkpoint, available_now=args.once)
+    elif args.tally == "hourly-tally" and args.lateness:
+        windows = live.hourly_tally_updates(source, lateness=args.lateness)
+        query = live.start_append(windows, args.output, args.checkpoint,
+                                  available_now=args.once)
     else:
         transform, _ = STREAM_TALLIES[args.tally]
         query = live.start_changelog(transform(source), args.output, args.checkpoint,
@@ -92,6 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--once", action="store_true",
                    help="process the files present now, then stop")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
+    p.add_argument("--lateness", default=None,
+                   help="hourly-tally only: close windows this long after their end "
+                        "(for example '2 hours') and append each closed window once")
     p = sub.add_parser("load-ballots", help="typed ballots (by year) plus a quarantine, in one folder")
     p.add_argument("output")
     p.add_argument("--year", nargs=2, action="append", metavar=("YEAR", "PATH"), required=True)

@@ -114,3 +114,20 @@ def test_cli_stream_ballot_tallies(spark, scratch):
         ["stream", "party-totals", src, totals_out, os.path.join(scratch, "ck2"), "--once"]))
     got = sorted(tuple(r) for r in live.read_latest(spark, totals_out, ["year", "party_id"]).collect())
     assert got == [(2008, 1, 2), (2008, 2, 1)]
+
+
+def test_cli_stream_watermarked_hourly_tally(spark, scratch):
+    import datetime as dt
+
+    # made-up ballots in two hours far apart, so the first hour closes
+    early, late = dt.datetime(2008, 11, 4, 9, 5), dt.datetime(2008, 11, 4, 20, 5)
+    rows = [(1, 100, 1, 2008, early, early), (2, 100, 1, 2008, late, late)]
+    schema = "voter_id long, county_id int, party_id int, year int, cast_at timestamp, received_at timestamp"
+    src = os.path.join(scratch, "incoming")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    out = os.path.join(scratch, "windows")
+    run(spark, build_parser().parse_args(
+        ["stream", "hourly-tally", src, out, os.path.join(scratch, "ck"), "--once",
+         "--lateness", "2 hours"]))
+    got = [(r.window_start.hour, r.ballots) for r in spark.read.parquet(out).collect()]
+    assert got == [(9, 1)]

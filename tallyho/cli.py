@@ -32,14 +32,14 @@ from tallyho.sources.text import read_text_lines
 from tallyho.streaming import live
 
 
-# Live tallies: stream transformation and the changelog keys of its result.
+# Live tallies written as changelogs: stream transformation and the keys of its
+# result (for read_latest). "dedup" appends first sightings instead.
 STREAM_TALLIES = {
     "word-count": (live.word_count_updates, ["word"]),
     "party-totals": (live.party_total_updates, ["year", "party_id"]),
     "county-party-counts": (live.county_party_count_updates, ["county_id", "party_id", "year"]),
     "hourly-tally": (live.hourly_tally_updates, ["window_start", "county_id", "party_id"]),
     "switchers": (live.voter_choice_updates, ["voter_id"]),
-    "dedup": (None, []),
 }
 
 
@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--years", nargs=2, type=int, default=[2006, 2008])
         p.add_argument("--drop-malformed", metavar="QUARANTINE", default=None)
     p = sub.add_parser("stream", help="run a live tally over files arriving in a folder")
-    p.add_argument("tally", choices=sorted(STREAM_TALLIES))
+    p.add_argument("tally", choices=sorted([*STREAM_TALLIES, "dedup"]))
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("checkpoint")

@@ -135,21 +135,46 @@ def ballot_dedup(ballots: DataFrame) -> DataFrame:
     return ballots.select(*BALLOT_ROW_COLUMNS).dropDuplicates()
 
 
+# Most conflicting (voter, year) keys broadcast to the pass that lists their
+# parties; beyond it the parties are collected in one aggregate over all rows.
+CONFLICT_BROADCAST_LIMIT = 5_000_000
+
+
 def conflicting_voters(ballots: DataFrame) -> DataFrame:
     """``(voter_id, year, parties, ballots)``: voters naming two or more
     different parties in one election, with the sorted distinct parties and the
     voter's row count that year (spoiled and repeated rows included).
 
-    One shuffle on (voter, year); the per-key set holds distinct parties only and
-    is merged map-side, so repeated ballots do not grow it."""
-    return (
+    Conflicts are rare, so the work is split: a code-generated hash aggregate
+    per (voter, year) finds the keys whose lowest and highest party differ
+    (one shuffle, copies combined map-side). When there are at most
+    ``CONFLICT_BROADCAST_LIMIT`` such keys they are broadcast, the ballots are
+    filtered to them map-side, and only those rows are grouped to list the
+    parties. Beyond the limit the parties are collected in a single aggregate
+    over all rows. Runs one job to count the conflicting keys."""
+    per_voter = (
         ballots.groupBy("voter_id", "year")
-        .agg(
-            F.array_sort(F.collect_set("party_id")).alias("parties"),
-            _count("ballots"),
+        .agg(F.min("party_id").alias("_lo"), F.max("party_id").alias("_hi"), _count("ballots"))
+        .where(F.col("_lo") != F.col("_hi"))
+        .select(F.col("voter_id").alias("_v"), F.col("year").alias("_y"), "ballots")
+        .persist()
+    )
+    if per_voter.count() > CONFLICT_BROADCAST_LIMIT:
+        per_voter.unpersist()
+        return (
+            ballots.groupBy("voter_id", "year")
+            .agg(F.array_sort(F.collect_set("party_id")).alias("parties"), _count("ballots"))
+            .where(F.size("parties") >= 2)
         )
-        .where(F.size("parties") >= 2)
+    keys = F.broadcast(per_voter)
+    same = F.col("voter_id").eqNullSafe(F.col("_v")) & F.col("year").eqNullSafe(F.col("_y"))
+    parties = (
+        ballots.where(F.col("party_id").isNotNull())
+        .join(keys.select("_v", "_y"), same, "left_semi")
+        .groupBy("voter_id", "year")
+        .agg(F.array_sort(F.collect_set("party_id")).alias("parties"))
     )
+    return parties.join(keys, same, "inner").select("voter_id", "year", "parties", "ballots")
 
 
 # Groups estimated below this many distinct values are counted exactly.

@@ -311,3 +311,11 @@ def test_swing_outliers_flags_the_cell_against_the_trend(spark):
     got = snapshots.swing_outliers(b).collect()
     assert [(r.county_id, r.swing_pct) for r in got] == [(5, 200)]
     assert got[0].party_median == 12.0 and got[0].mad == 3.0
+
+
+@pytest.mark.parametrize("limit", [0, 5_000_000])
+def test_conflicting_voters_both_paths(spark, monkeypatch, limit):
+    monkeypatch.setattr(tallies, "CONFLICT_BROADCAST_LIMIT", limit)
+    b = fixture_ballots(spark, extra=[(2, 100, 3, 2008), (2, 100, None, 2008), (4, 100, 1, None),
+                                      (4, 100, 2, None), (5, 200, 3, 2006)])
+    assert rows(tallies.conflicting_voters(b)) == [(2, 2008, [2, 3], 3), (4, None, [1, 2], 2)]

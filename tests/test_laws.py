@@ -100,3 +100,13 @@ def test_dedup_laws(spark, data_dir):
     assert dedup.count() == dedup.distinct().count()
     assert dedup.exceptAll(ballots.distinct()).count() == 0
     assert ballots.distinct().exceptAll(dedup).count() == 0
+
+
+def test_sorted_county_tallies_are_in_key_byte_order(spark, data_dir):
+    rows = elections.county_party_counts_sorted(spark, data_dir).collect()
+
+    def key(r):
+        return " ".join("" if v is None else str(v) for v in (r.county_id, r.party_id)).encode()
+
+    keys = [key(r) for r in rows]
+    assert keys == sorted(keys) and len(set(keys)) == len(keys)

@@ -11,6 +11,8 @@ Layout:
 * ``tallyho.operators``  corpus counts, ballot tallies, cross-election pairing, leaders
 * ``tallyho.plans``      table-level queries ``f(spark, data_dir)`` and whole file jobs
 * ``tallyho.streaming``  incremental versions of the tallies over arriving data
+* ``tallyho.cli``        command-line launcher (``python -m tallyho``) for the file
+  jobs, the ballot loader and the live tallies
 """
 
 __version__ = "0.1.0"

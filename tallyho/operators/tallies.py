@@ -200,7 +200,7 @@ def approx_distinct_by_group(
     ``SMALL_GROUP_BROADCAST_LIMIT`` of them their keys are broadcast and only
     their rows are counted exactly, deduplicated by (group, value) before any
     group-keyed shuffle. Beyond the limit every group is counted exactly the
-    same way. NULL group keys are matched null-safely. Runs one job to size
+    same way and the exact counts are returned. NULL group keys are matched null-safely. Runs one job to size
     the small groups."""
     est = df.groupBy(*group_cols).agg(
         F.approx_count_distinct(value_col, rsd=rsd).alias("_estimate")
@@ -220,7 +220,8 @@ def approx_distinct_by_group(
         return cond
 
     rows = df.select(*group_cols, value_col)
-    if n_small <= SMALL_GROUP_BROADCAST_LIMIT:
+    all_exact = n_small > SMALL_GROUP_BROADCAST_LIMIT
+    if not all_exact:
         rows = rows.join(F.broadcast(small), same_group(), "left_semi")
     exact = (
         rows.groupBy(*group_cols)
@@ -228,10 +229,11 @@ def approx_distinct_by_group(
         .select(*[F.col(c).alias(f"_k_{c}") for c in group_cols], "_exact")
     )
     joined = est.join(exact, same_group(), "left")
+    use_exact = F.lit(all_exact) | (F.col("_estimate") < F.lit(exact_below))
     return joined.select(
         *group_cols,
-        F.when(F.col("_estimate") < F.lit(exact_below), F.col("_exact"))
-        .otherwise(F.col("_estimate")).cast("double").alias("estimate"),
+        F.when(use_exact, F.col("_exact")).otherwise(F.col("_estimate"))
+        .cast("double").alias("estimate"),
     )
 
 

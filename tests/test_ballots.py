@@ -319,3 +319,10 @@ def test_conflicting_voters_both_paths(spark, monkeypatch, limit):
     b = fixture_ballots(spark, extra=[(2, 100, 3, 2008), (2, 100, None, 2008), (4, 100, 1, None),
                                       (4, 100, 2, None), (5, 200, 3, 2006)])
     assert rows(tallies.conflicting_voters(b)) == [(2, 2008, [2, 3], 3), (4, None, [1, 2], 2)]
+
+
+def test_approx_distinct_beyond_the_broadcast_limit_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "SMALL_GROUP_BROADCAST_LIMIT", 0)
+    data = [(v, 1, 1, 2006) for v in range(5)] + [(9, None, 1, 2006)]
+    got = rows(tallies.approx_distinct_voters_by_county(spark.createDataFrame(data, SCHEMA)))
+    assert got == [(1, 2006, 5.0), (None, 2006, 1.0)]

@@ -131,3 +131,27 @@ def test_cli_stream_watermarked_hourly_tally(spark, scratch):
          "--lateness", "2 hours"]))
     got = [(r.window_start.hour, r.ballots) for r in spark.read.parquet(out).collect()]
     assert got == [(9, 1)]
+
+
+def test_cli_stream_switchers_with_a_later_conflict(spark, scratch):
+    import datetime as dt
+
+    from tallyho.streaming import live
+
+    # made-up ballots: voter 1 switches, then a conflicting 2008 ballot arrives later
+    t = dt.datetime(2008, 11, 4, 10, 0)
+    schema = "voter_id long, county_id int, party_id int, year int, cast_at timestamp, received_at timestamp"
+    src = os.path.join(scratch, "incoming")
+    first = [(1, 100, 1, 2006, t, t), (1, 100, 2, 2008, t, t), (2, 100, 3, 2006, t, t),
+             (2, 100, 1, 2008, t, t)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    out, ck = os.path.join(scratch, "choices"), os.path.join(scratch, "ck")
+    args = ["stream", "switchers", os.path.join(src, "*"), out, ck, "--once"]
+    run(spark, build_parser().parse_args(args))
+    state = live.read_latest(spark, out, ["voter_id"])
+    assert sorted(tuple(r) for r in live.switchers_from_choices(state).collect()) == [(1, 1, 2), (2, 3, 1)]
+    spark.createDataFrame([(1, 100, 3, 2008, t, t)], schema).coalesce(1).write.parquet(
+        os.path.join(src, "b"))
+    run(spark, build_parser().parse_args(args))
+    state = live.read_latest(spark, out, ["voter_id"])
+    assert sorted(tuple(r) for r in live.switchers_from_choices(state).collect()) == [(2, 3, 1)]

@@ -22,21 +22,26 @@ def _lines(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    """A line's hash, without surrounding white space; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    """A line's hash, without white space around it; null for a blank line."""
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def shared_lines(docs: DataFrame, min_sites: int, site_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``key``: hashes of the lines of ``docs`` that occur on ``min_sites`` sites or more.
+def line_keys(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
+    """``id``, ``site`` and ``key`` of each distinct line of each document, stored once for
+    the steps that need them."""
+    keys = F.array_compact(F.transform(_lines(F.col(text_col)), _key))
+    return docs.select(
+        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.explode(F.array_distinct(keys)).alias("key")
+    ).checkpoint()
+
+
+def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """``key`` of the ``lines`` (``site``, ``key``) that occur on ``min_sites`` sites or more.
 
     Rows without a site count towards none.
     """
-    seen = (
-        docs.where(F.col(site_col).isNotNull())
-        .select(F.col(site_col).cast("string").alias("site"), F.explode(_lines(F.col(text_col))).alias("line"))
-        .select("site", _key(F.col("line")).alias("key")).where("key is not null")
-    )
+    seen = lines.where("site is not null").select("site", "key")
     margin = min_sites * MARGIN + 0.5
     spread = (
         seen.groupBy("key").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
@@ -68,11 +73,10 @@ def remove_shared_lines(
     lines stay. Null texts stay null, and repeated rows are all kept. With ``count_col``, a
     column of that name holds the number of lines removed.
     """
-    shared = shared_lines(docs, min_sites, site_col, text_col)
+    keys = line_keys(docs, id_col, site_col, text_col)
     found = (
-        docs.select(F.col(id_col).alias("__id"), F.explode(_lines(F.col(text_col))).alias("line"))
-        .select("__id", _key(F.col("line")).alias("key")).where("key is not null")
-        .join(shared, "key").groupBy("__id").agg(F.collect_set("key").alias("__shared"))
+        keys.select(F.col("id").alias("__id"), "key").join(shared_lines(keys, min_sites), "key")
+        .groupBy("__id").agg(F.collect_set("key").alias("__shared"))
     )
     lines = F.col("__lines")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__shared", _key(line)), F.lit(False)))

@@ -35,4 +35,4 @@ def test_spread_counts_distinct_sites_exactly_at_the_threshold(spark):
         rows.append((i, line, site))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     least = sorted(map(len, sites.values()))[30]
-    assert boilerplate.shared_lines(docs, least).count() == sum(len(s) >= least for s in sites.values())
+    assert boilerplate.shared_lines(boilerplate.line_keys(docs, "doc_id", "source", "text"), least).count() == sum(len(s) >= least for s in sites.values())

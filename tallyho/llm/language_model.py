@@ -138,7 +138,8 @@ def cross_entropy_difference(
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     token = shared_vocabulary(given)
     marks = wanted.select(F.col(id_col).alias("wanted_id")).distinct()
-    flagged = given.join(marks, F.col("id") == F.col("wanted_id"), "left").select(
+    # The same join at every size: Spark would otherwise broadcast the marks while they are few.
+    flagged = given.join(marks.hint("merge"), F.col("id") == F.col("wanted_id"), "left").select(
         "text", F.col("wanted_id").isNotNull().alias("wanted")
     )
     every, target = ngram_counts(flagged, token)

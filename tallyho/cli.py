@@ -8,7 +8,7 @@ Run with ``spark-submit`` (or ``python -m tallyho.cli`` for a local session)::
     python -m tallyho.cli county-tally BALLOTS_PATH OUTPUT [--drop-malformed QUARANTINE]
     python -m tallyho.cli swing        BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
     python -m tallyho.cli party-change BEFORE_PATH AFTER_PATH WORK [--years 2006 2008]
-    python -m tallyho.cli load-ballots OUTPUT --year 2006 PATH --year 2008 PATH
+    python -m tallyho.cli load-ballots OUTPUT --year 2006 PATH --year 2008 PATH [--resume]
     python -m tallyho.cli stream TALLY INPUT_FOLDER OUTPUT CHECKPOINT [--once]
         TALLY: word-count, party-totals, county-party-counts, hourly-tally,
         switchers, dedup (INPUT_FOLDER holds Parquet ballot files, or text
@@ -102,6 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("load-ballots", help="typed ballots (by year) plus a quarantine, in one folder")
     p.add_argument("output")
     p.add_argument("--year", nargs=2, action="append", metavar=("YEAR", "PATH"), required=True)
+    p.add_argument("--resume", action="store_true",
+                   help="rerun of the same load: leave its output alone if it is complete")
     return parser
 
 
@@ -121,7 +123,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         run_stream(spark, args)
     elif args.command == "load-ballots":
         paths = {int(year): path for year, path in args.year}
-        jobs.load_ballots_job(read_ballot_lines(spark, paths), args.output)
+        jobs.load_ballots_job(read_ballot_lines(spark, paths), args.output, resume=args.resume)
     else:
         before, after = args.years
         by_year = {before: _lines(spark, args.before), after: _lines(spark, args.after)}

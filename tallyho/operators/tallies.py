@@ -108,25 +108,22 @@ def orphan_codes(ballots: DataFrame, counties: DataFrame, parties: DataFrame) ->
     """``(year, kind, code, ballots)``: county and party codes used on ballots
     but missing from the lookup tables, with how many ballot rows carry them.
 
-    Ballots are first aggregated to one row per (year, county, party); both
-    anti-joins then run on that small table, never on raw ballots."""
-    cells = ballots.groupBy("year", "county_id", "party_id").agg(_count("ballots"))
-
-    def orphans(code_col: str, lookup: DataFrame, kind: str) -> DataFrame:
-        used = (
-            cells.where(F.col(code_col).isNotNull())
-            .groupBy("year", code_col)
-            .agg(F.sum("ballots").alias("ballots"))
-        )
-        known = lookup.select(code_col).distinct()
-        return used.join(known, code_col, "left_anti").select(
-            "year", F.lit(kind).alias("kind"), F.col(code_col).alias("code"),
-            F.col("ballots").cast("bigint").alias("ballots"),
-        )
-
-    return orphans("county_id", counties, "county").unionByName(
-        orphans("party_id", parties, "party")
+    Ballots are scanned once and summed per (year, county, party). Each sum then
+    counts for its county and for its party, and one anti-join against the codes of
+    both lookup tables leaves the unknown ones."""
+    used = (
+        ballots.groupBy("year", "county_id", "party_id").agg(_count("cell"))
+        .select("year", "cell", F.inline(F.array(
+            F.struct(F.lit("county").alias("kind"), F.col("county_id").alias("code")),
+            F.struct(F.lit("party").alias("kind"), F.col("party_id").alias("code")),
+        )))
+        .where(F.col("code").isNotNull())
+        .groupBy("year", "kind", "code").agg(F.sum("cell").alias("ballots"))
     )
+    known = counties.select(F.lit("county").alias("kind"), F.col("county_id").alias("code")).union(
+        parties.select(F.lit("party"), "party_id")
+    )
+    return used.join(known, ["kind", "code"], "left_anti").select("year", "kind", "code", "ballots")
 
 
 def ballot_dedup(ballots: DataFrame) -> DataFrame:
@@ -135,117 +132,29 @@ def ballot_dedup(ballots: DataFrame) -> DataFrame:
     return ballots.select(*BALLOT_ROW_COLUMNS).dropDuplicates()
 
 
-# Most conflicting (voter, year) keys broadcast to the pass that lists their
-# parties; beyond it the parties are collected in one aggregate over all rows.
-CONFLICT_BROADCAST_LIMIT = 5_000_000
-
-
 def conflicting_voters(ballots: DataFrame) -> DataFrame:
     """``(voter_id, year, parties, ballots)``: voters naming two or more
     different parties in one election, with the sorted distinct parties and the
     voter's row count that year (spoiled and repeated rows included).
 
-    Conflicts are rare, so the work is split: a code-generated hash aggregate
-    per (voter, year) finds the keys whose lowest and highest party differ
-    (one shuffle, copies combined map-side). When there are at most
-    ``CONFLICT_BROADCAST_LIMIT`` such keys they are broadcast, the ballots are
-    filtered to them map-side, and only those rows are grouped to list the
-    parties. Beyond the limit the parties are collected in a single aggregate
-    over all rows. Runs one job to count the conflicting keys."""
-    per_voter = (
+    One aggregate, combined in each task before its only shuffle."""
+    return (
         ballots.groupBy("voter_id", "year")
-        .agg(F.min("party_id").alias("_lo"), F.max("party_id").alias("_hi"), _count("ballots"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select(F.col("voter_id").alias("_v"), F.col("year").alias("_y"), "ballots")
-        .persist()
-    )
-    if per_voter.count() > CONFLICT_BROADCAST_LIMIT:
-        per_voter.unpersist()
-        return (
-            ballots.groupBy("voter_id", "year")
-            .agg(F.array_sort(F.collect_set("party_id")).alias("parties"), _count("ballots"))
-            .where(F.size("parties") >= 2)
-        )
-    keys = F.broadcast(per_voter)
-    same = F.col("voter_id").eqNullSafe(F.col("_v")) & F.col("year").eqNullSafe(F.col("_y"))
-    parties = (
-        ballots.where(F.col("party_id").isNotNull())
-        .join(keys.select("_v", "_y"), same, "left_semi")
-        .groupBy("voter_id", "year")
-        .agg(F.array_sort(F.collect_set("party_id")).alias("parties"))
-    )
-    return parties.join(keys, same, "inner").select("voter_id", "year", "parties", "ballots")
-
-
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
-# Most small-group keys broadcast to the exact pass; beyond it every group is
-# counted exactly with a shuffle keyed by (group, value), which no hot group skews.
-SMALL_GROUP_BROADCAST_LIMIT = 1_000_000
-
-
-def approx_distinct_by_group(
-    df: DataFrame, group_cols: list[str], value_col: str, rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """``(*group_cols, estimate)``: distinct ``value_col`` values per group,
-    estimated with HyperLogLog++ (relative standard deviation ``rsd``) and made
-    exact for groups estimated below ``exact_below``.
-
-    Why both: in a small group a single hash collision between two values is a
-    large relative error (one voter in twelve is 8%), whatever the sketch size.
-    Large groups keep the sketch, which merges map-side and shuffles one
-    fixed-size sketch per task. The per-group estimates are persisted (one row
-    per group) and the small groups counted; when there are at most
-    ``SMALL_GROUP_BROADCAST_LIMIT`` of them their keys are broadcast and only
-    their rows are counted exactly, deduplicated by (group, value) before any
-    group-keyed shuffle. Beyond the limit every group is counted exactly the
-    same way and the exact counts are returned. NULL group keys are matched null-safely. Runs one job to size
-    the small groups."""
-    est = df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(value_col, rsd=rsd).alias("_estimate")
-    ).persist()
-    small = est.where(F.col("_estimate") < F.lit(exact_below)).select(
-        *[F.col(c).alias(f"_k_{c}") for c in group_cols]
-    )
-    n_small = small.count()
-    if n_small == 0:
-        return est.select(*group_cols, F.col("_estimate").cast("double").alias("estimate"))
-
-    def same_group():
-        cond = None
-        for c in group_cols:
-            eq = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-            cond = eq if cond is None else cond & eq
-        return cond
-
-    rows = df.select(*group_cols, value_col)
-    all_exact = n_small > SMALL_GROUP_BROADCAST_LIMIT
-    if not all_exact:
-        rows = rows.join(F.broadcast(small), same_group(), "left_semi")
-    exact = (
-        rows.groupBy(*group_cols)
-        .agg(F.count_distinct(value_col).alias("_exact"))
-        .select(*[F.col(c).alias(f"_k_{c}") for c in group_cols], "_exact")
-    )
-    joined = est.join(exact, same_group(), "left")
-    use_exact = F.lit(all_exact) | (F.col("_estimate") < F.lit(exact_below))
-    return joined.select(
-        *group_cols,
-        F.when(use_exact, F.col("_exact")).otherwise(F.col("_estimate"))
-        .cast("double").alias("estimate"),
+        .agg(F.array_sort(F.collect_set("party_id")).alias("parties"), _count("ballots"))
+        .where(F.size("parties") >= 2)
     )
 
 
-def approx_distinct_voters_by_county(
-    ballots: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_voters_by_county(ballots: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """``(county_id, year, voters)``: distinct voters per county and year (NULL
     county as its own group), repeated and conflicting ballots counted once.
-    See :func:`approx_distinct_by_group` for the estimate."""
-    return approx_distinct_by_group(
-        ballots, ["county_id", "year"], "voter_id", rsd, exact_below
-    ).withColumnRenamed("estimate", "voters")
+
+    Estimated by a HyperLogLog sketch of 2^``sketch_bits`` registers per group
+    (standard error 0.8% at 14 bits; small groups come out exact). Tasks merge
+    their sketches, so a county with many ballots shuffles no more than others."""
+    return ballots.groupBy("county_id", "year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("voter_id", sketch_bits)).cast("double").alias("voters")
+    )
 
 
 def late_ballot_counts(ballots: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

@@ -97,22 +97,14 @@ def corpus_token_stats(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def approx_distinct_words(
-    df: DataFrame, text_col: str = "text", rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """One row: ``distinct_words`` estimated with HyperLogLog++ (relative
-    standard deviation ``rsd``). Each task builds a fixed-size sketch; no word
-    is shuffled. A corpus estimated below ``exact_below`` distinct words is
-    counted exactly instead, since a single hash collision there is a large
-    relative error. The estimate is persisted (one row) and read once to
-    decide."""
-    tokens_df = words(df, text_col)
-    est = tokens_df.agg(
-        F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_words")
-    ).persist()
-    if est.first()["distinct_words"] >= exact_below:
-        return est
-    return tokens_df.agg(F.count_distinct("word").cast("double").alias("distinct_words"))
+def approx_distinct_words(df: DataFrame, text_col: str = "text", sketch_bits: int = 14) -> DataFrame:
+    """One row: ``distinct_words``, estimated by a HyperLogLog sketch of
+    2^``sketch_bits`` registers (standard error 0.8% at 14 bits; small corpora come
+    out exact). Each task builds a sketch of fixed size; no word is shuffled."""
+    sketch = F.hll_sketch_agg("word", sketch_bits)
+    return words(df, text_col).agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("distinct_words")
+    )
 
 
 def heavy_hitters(

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tallyho.operators import text as ops
 from tallyho.plans.tables import read_table
 from tallyho.session import fresh_path
-from tallyho.sources.key_value import read_key_value, write_key_value
+from tallyho.sources.key_value import write_key_value
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines", spread=True)
+    return read_table(spark, data_dir, "text_lines")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,11 @@ def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` over the shared document collection; line breaks inside a
     document separate tokens like any other separator."""
-    return ops.word_count(read_table(spark, data_dir, "documents", spread=True))
+    return ops.word_count(read_table(spark, data_dir, "documents"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: estimated number of distinct tokens (HyperLogLog++, 1% rsd)."""
+    """One row: estimated number of distinct tokens (HyperLogLog sketch)."""
     return ops.approx_distinct_words(_lines(spark, data_dir))
 
 
@@ -78,14 +78,7 @@ def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     in key order under the shared folder, then read back line by line."""
     out = fresh_path(spark, "word-count-lines")
     write_key_value(ops.word_count(_lines(spark, data_dir)), out, ["word"], "n")
-    return spark.read.text(out).select(F.col("value").alias("line"))
-
-
-def word_count_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(word, n)`` read back from result files written by :func:`word_count_lines`."""
-    out = fresh_path(spark, "word-count-files")
-    write_key_value(ops.word_count(_lines(spark, data_dir)), out, ["word"], "n")
-    return read_key_value(spark, out, [("word", "string")], "n")
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("line"))
 
 
 # DuckDB twins. The token pattern is the same character class as

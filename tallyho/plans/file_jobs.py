@@ -29,15 +29,15 @@ def _ballot_lines(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 def word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` as written by the word-count job over ``text_lines``."""
     out = fresh_path(spark, "word-count-job")
-    jobs.count_words_job(read_table(spark, data_dir, "text_lines", spread=True), out)
-    return read_key_value(spark, out, [("word", "string")], "n")
+    jobs.count_words_job(read_table(spark, data_dir, "text_lines"), out)
+    return read_key_value(spark, out, [("word", "string")], "n", line_sep="\n")
 
 
 def palindrome_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, n)`` as written by the palindrome job over ``text_lines``."""
     out = fresh_path(spark, "palindrome-count-job")
-    jobs.count_palindromes_job(read_table(spark, data_dir, "text_lines", spread=True), out)
-    return read_key_value(spark, out, [("word", "string")], "n")
+    jobs.count_palindromes_job(read_table(spark, data_dir, "text_lines"), out)
+    return read_key_value(spark, out, [("word", "string")], "n", line_sep="\n")
 
 
 def party_totals_files(spark: SparkSession, data_dir: str) -> DataFrame:

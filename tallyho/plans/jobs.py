@@ -11,12 +11,17 @@ chained job would.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.operators import snapshots, tallies
 from tallyho.operators import text as text_ops
-from tallyho.sources.ballot_files import parse_ballot_lines, quarantine_ballot_lines
+from tallyho.sources.ballot_files import BALLOT_COLUMNS, check_ballot_lines, parse_ballot_lines
 from tallyho.sources.files import commit_output, path_exists
 from tallyho.sources.key_value import read_key_value, write_key_value
 
@@ -31,17 +36,28 @@ def count_palindromes_job(lines: DataFrame, output_path: str, text_col: str = "t
     return write_key_value(text_ops.palindrome_count(lines, text_col), output_path, ["word"], "n")
 
 
+@contextmanager
 def _parsed_ballots(
     lines: DataFrame, line_col: str, on_malformed: str, quarantine_path: str | None,
     keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Typed ballots from raw lines; with ``on_malformed='drop'`` and a
-    ``quarantine_path`` the malformed lines are also written there with reasons."""
-    if on_malformed == "drop" and quarantine_path is not None:
-        bad = quarantine_ballot_lines(lines, line_col, keep=keep)
+) -> Iterator[DataFrame]:
+    """Typed ballots from raw lines, for the length of a ``with`` block.
+
+    With ``on_malformed='drop'`` and a ``quarantine_path`` the malformed lines are
+    written there with their reasons, partitioned by ``keep``. The raw lines are
+    then read and parsed once: the parsed rows are kept on the executors' disks
+    until the block ends, and a lost part is parsed again."""
+    if on_malformed != "drop" or quarantine_path is None:
+        yield parse_ballot_lines(lines, line_col, on_malformed, keep=keep)
+        return
+    checked = check_ballot_lines(lines, line_col, keep).persist(StorageLevel.DISK_ONLY)
+    try:
+        bad = checked.where("reason is not null").select(*keep, line_col, "reason")
         commit_output(lines.sparkSession, quarantine_path,
-                      lambda target: bad.write.mode("errorifexists").parquet(target))
-    return parse_ballot_lines(lines, line_col, on_malformed, keep=keep)
+                      lambda t: bad.write.mode("errorifexists").partitionBy(*keep).parquet(t))
+        yield checked.where("reason is null").select(*keep, *BALLOT_COLUMNS)
+    finally:
+        checked.unpersist()
 
 
 def party_totals_job(
@@ -49,9 +65,9 @@ def party_totals_job(
     on_malformed: str = "fail", quarantine_path: str | None = None,
 ) -> str:
     """One election's ballot lines to ordered ``party<TAB>votes`` files."""
-    ballots = _parsed_ballots(lines, line_col, on_malformed, quarantine_path)
-    totals = tallies.party_totals(ballots, year=None)
-    return write_key_value(totals, output_path, ["party_id"], "votes")
+    with _parsed_ballots(lines, line_col, on_malformed, quarantine_path) as ballots:
+        totals = tallies.party_totals(ballots, year=None)
+        return write_key_value(totals, output_path, ["party_id"], "votes")
 
 
 def county_party_counts_job(
@@ -59,29 +75,17 @@ def county_party_counts_job(
     on_malformed: str = "fail", quarantine_path: str | None = None,
 ) -> str:
     """One election's ballot lines to ordered ``county party<TAB>votes`` files."""
-    ballots = _parsed_ballots(lines, line_col, on_malformed, quarantine_path)
-    counts = tallies.county_party_counts(ballots, year=None)
-    return write_key_value(counts, output_path, ["county_id", "party_id"], "votes")
-
-
-def _snapshots(
-    lines_by_year: dict[int, DataFrame], line_col: str, on_malformed: str,
-    quarantine_root: str | None,
-) -> DataFrame:
-    """Typed ballots of several elections with ``year`` taken from which input a
-    line came from. Malformed lines of all years are set aside in one write,
-    partitioned by year."""
-    tagged = None
-    for year, lines in lines_by_year.items():
-        part = lines.select(F.col(line_col).alias("line"), F.lit(int(year)).alias("year"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    if on_malformed == "drop" and quarantine_root is not None:
-        bad = quarantine_ballot_lines(tagged, "line", keep=["year"])
-        commit_output(
-            tagged.sparkSession, quarantine_root,
-            lambda target: bad.write.mode("errorifexists").partitionBy("year").parquet(target),
-        )
-    return parse_ballot_lines(tagged, "line", on_malformed, keep=["year"])
+    with _parsed_ballots(lines, line_col, on_malformed, quarantine_path) as ballots:
+        counts = tallies.county_party_counts(ballots, year=None)
+        return write_key_value(counts, output_path, ["county_id", "party_id"], "votes")
+
+
+def _tagged(lines_by_year: dict[int, DataFrame], line_col: str) -> DataFrame:
+    """The lines of several elections with ``year`` taken from which input a line
+    came from."""
+    parts = [lines.select(F.col(line_col).alias("line"), F.lit(int(year)).alias("year"))
+             for year, lines in lines_by_year.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def swing_job(
@@ -97,9 +101,10 @@ def swing_job(
     spark = next(iter(lines_by_year.values())).sparkSession
     counts_path = f"{work_path}/counts"
     swing_path = f"{work_path}/swing"
-    ballots = _snapshots(lines_by_year, line_col, on_malformed, quarantine_root)
-    counts = tallies.county_party_year_counts(ballots)
-    commit_output(spark, counts_path, lambda t: counts.write.mode("errorifexists").parquet(t))
+    lines = _tagged(lines_by_year, line_col)
+    with _parsed_ballots(lines, "line", on_malformed, quarantine_root, ("year",)) as ballots:
+        counts = tallies.county_party_year_counts(ballots)
+        commit_output(spark, counts_path, lambda t: counts.write.mode("errorifexists").parquet(t))
     swing = swing_from_counts(spark.read.parquet(counts_path), before, after)
     write_key_value(swing.where(F.col("swing_pct").isNotNull()), swing_path,
                     ["county_id", "party_id"], "swing_pct")
@@ -127,9 +132,10 @@ def party_change_job(
     switchers_path = f"{work_path}/switchers"
     transitions_path = f"{work_path}/transitions"
 
-    ballots = _snapshots(lines_by_year, line_col, on_malformed, quarantine_root)
-    counts = tallies.voter_party_year_counts(ballots)
-    commit_output(spark, counts_path, lambda t: counts.write.mode("errorifexists").parquet(t))
+    lines = _tagged(lines_by_year, line_col)
+    with _parsed_ballots(lines, "line", on_malformed, quarantine_root, ("year",)) as ballots:
+        counts = tallies.voter_party_year_counts(ballots)
+        commit_output(spark, counts_path, lambda t: counts.write.mode("errorifexists").parquet(t))
 
     switchers = snapshots.party_switchers(spark.read.parquet(counts_path), before, after)
     write_key_value(switchers.withColumn("one", F.lit(1)), switchers_path,
@@ -147,28 +153,32 @@ def party_change_job(
 
 def load_ballots_job(
     lines: DataFrame, output_root: str, line_col: str = "line", year_col: str = "election_year",
-    id_col: str = "line_id",
+    id_col: str = "line_id", resume: bool = False,
 ) -> dict[str, str]:
     """Load raw ballot lines into ``ballots`` (Parquet, partitioned by ``year``:
     ``id_col, voter_id, county_id, party_id, year``) and set malformed lines aside
     in ``quarantine`` (Parquet: ``id_col, year_col, file_name?, line, reason``).
 
-    Both tables are committed together by one rename of ``output_root``. A rerun
-    after a stop before that rename loads everything afresh; a rerun after it
-    finds the loaded output and leaves it as it is, so each line is loaded once."""
+    Both tables are committed together by one rename of ``output_root``. An existing
+    output is refused, unless ``resume`` says that this is a rerun of the same load:
+    then a load that was stopped before the rename starts afresh, and one that
+    finished is left as it is, so each line is loaded once."""
     spark = lines.sparkSession
     out = {"ballots": f"{output_root}/ballots", "quarantine": f"{output_root}/quarantine"}
-    if path_exists(spark, output_root):
+    if resume and path_exists(spark, output_root):
         return out
     extra = [c for c in ("file_name",) if c in lines.columns]
-    typed = parse_ballot_lines(lines, line_col, on_malformed="drop", keep=[id_col, year_col])
-    typed = typed.select(id_col, "voter_id", "county_id", "party_id",
-                         F.col(year_col).cast("int").alias("year"))
-    bad = quarantine_ballot_lines(lines, line_col, keep=[id_col, year_col, *extra])
+    checked = check_ballot_lines(lines, line_col, [id_col, year_col, *extra]).persist(StorageLevel.DISK_ONLY)
+    typed = checked.where("reason is null").select(
+        id_col, *BALLOT_COLUMNS, F.col(year_col).cast("int").alias("year"))
+    bad = checked.where("reason is not null").select(id_col, year_col, *extra, line_col, "reason")
 
     def write(target: str) -> None:
         typed.write.mode("errorifexists").partitionBy("year").parquet(f"{target}/ballots")
         bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
 
-    commit_output(spark, output_root, write)
+    try:
+        commit_output(spark, output_root, write)
+    finally:
+        checked.unpersist()
     return out

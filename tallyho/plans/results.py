@@ -58,7 +58,7 @@ def merge_word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = result_files.merge_word_counts(lines)
     out = fresh_path(spark, "merged-word-counts")
     write_key_value(merged, out, ["word"], "n")
-    return read_key_value(spark, out, [("word", "string")], "n")
+    return read_key_value(spark, out, [("word", "string")], "n", line_sep="\n")
 
 
 def result_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,36 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyho.sources.files import size_on_disk
-
-# Below this many bytes on disk, a table read for CPU-heavy per-row work (regex
-# tokenizing) is spread round-robin over the session's task slots first. A small
-# table written as one Parquet row group is otherwise read, tokenized and
-# partially aggregated by a single task; shuffling a few hundred MB costs less
-# than that. Large tables split into many tasks at the scan and are never spread.
-SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
-# At most one spread task per this many bytes on disk, so a small table on a
-# large cluster is not cut into thousands of near-empty tasks.
-SPREAD_BYTES_PER_TASK = 512 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir``. Column pruning and filter
-    pushdown reach the scan, so only the columns a query uses are read.
-
-    With ``spread=True`` a table smaller than ``SPREAD_LIMIT_BYTES`` and held in
-    fewer files than it would get tasks is repartitioned round-robin over
-    ``min(defaultParallelism, size / SPREAD_BYTES_PER_TASK)`` tasks, for
-    queries whose per-row work outweighs one small shuffle."""
-    path = table_path(data_dir, name)
-    df = spark.read.parquet(path)
-    if spread:
-        size = size_on_disk(spark, path)
-        tasks = min(spark.sparkContext.defaultParallelism, -(-size // SPREAD_BYTES_PER_TASK))
-        if size < SPREAD_LIMIT_BYTES and len(df.inputFiles()) < tasks:
-            df = df.repartition(tasks)
-    return df
+    pushdown reach the scan, so only the columns a query uses are read."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -6,6 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state (per word, per voter, per distinct row) grows with the data;
+# RocksDB keeps it on local disk instead of the executor heap.
+STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 # Settings that matter for the jobs in this package at any scale.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -13,10 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streaming state (per word, per voter, per distinct row) grows with the
-    # data; RocksDB keeps it on local disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE[0]: STATE_STORE[1],
 }
 
 
@@ -41,6 +45,12 @@ def create_session(
     return builder.getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Select the RocksDB state store for streams started from now on, in any
+    session. A stream keeps the store its checkpoint began with."""
+    spark.conf.set(*STATE_STORE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate and result files.
 

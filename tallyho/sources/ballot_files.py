@@ -70,6 +70,19 @@ def parse_ballot_lines(
     return checked.select(*keep, *_typed_fields(line))
 
 
+def check_ballot_lines(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """``(*keep, line, reason, voter_id, county_id, party_id)`` for every ballot
+    line, parsed once for jobs that need both kinds: a valid line has typed fields
+    and no ``line`` or ``reason``, a malformed one the reverse."""
+    reason = malformed_reason(F.col(line_col))
+    typed = [F.when(F.col("reason").isNull(), c).alias(n)
+             for c, n in zip(_typed_fields(F.col(line_col)), BALLOT_COLUMNS)]
+    bad = F.when(F.col("reason").isNotNull(), F.col(line_col)).alias(line_col)
+    return lines.select(*keep, line_col, reason.alias("reason")).select(*keep, bad, "reason", *typed)
+
+
 def quarantine_ballot_lines(
     lines: DataFrame, line_col: str = "line", keep: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:

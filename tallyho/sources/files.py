@@ -34,28 +34,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def size_on_disk(spark: SparkSession, path: str) -> int:
-    """Total bytes under ``path`` (file-system metadata only, no data read)."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
-def list_names(spark: SparkSession, path: str, complete_only: bool = False) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it is missing).
-    With ``complete_only``, only folders holding a ``_SUCCESS`` marker."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(p):
-        child = status.getPath()
-        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            continue
-        names.append(child.getName())
-    return names
-
-
 def commit_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Run ``write(staging_path)`` and move the result to ``path`` atomically.
 

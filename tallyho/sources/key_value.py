@@ -86,9 +86,14 @@ def read_key_value(
     key_schema: list[tuple[str, str]],
     value_col: str = "value",
     on_malformed: str = "fail",
+    line_sep: str | None = None,
 ) -> DataFrame:
-    """Scan result files (a file or a folder) into typed key columns and a value."""
-    raw = spark.read.text(path)
+    """Scan result files (a file or a folder) into typed key columns and a value.
+
+    Lines end with LF, CR or both, as files from elsewhere may have it. For files
+    written by :func:`write_key_value` pass ``line_sep="\\n"``, which keeps a carriage
+    return inside a key."""
+    raw = spark.read.text(path, lineSep=line_sep)
     return parse_key_value(raw, key_schema, value_col, line_col="value",
                            on_malformed=on_malformed)
 

@@ -9,23 +9,23 @@ micro-batch writes the groups it changed into its own ``batch=N`` partition,
 committed atomically once; a retried batch finds its folder and writes nothing,
 so a retry never duplicates. The current table is the latest row per key over
 the changelog (:func:`read_latest`), which costs one aggregate and never
-rewrites unchanged groups; :func:`compact_changelog` snapshots it so later
-reads skip the batches already covered. Deduplicated rows use the same
-per-batch commits, keeping only rows first seen in the batch. Other
-append-only results (loaded ballots, closed windows) use Spark's exactly-once
-file sink.
+rewrites unchanged groups. Deduplicated rows use the same
+per-batch commits, keeping only rows first seen in the batch, and so do loaded
+ballots. Windows appended when they close use Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.functions.text import tokens
 from tallyho.operators.tallies import BALLOT_ROW_COLUMNS
-from tallyho.sources.ballot_files import parse_ballot_lines, quarantine_ballot_lines
-from tallyho.sources.files import commit_output, list_names, path_exists
+from tallyho.sources.ballot_files import BALLOT_COLUMNS, check_ballot_lines
+from tallyho.session import keep_state_on_disk
+from tallyho.sources.files import commit_output, path_exists
 
 
 def read_stream(
@@ -63,6 +63,7 @@ def start_changelog(
             commit_output(batch.sparkSession, target,
                           lambda t: batch.write.mode("errorifexists").parquet(t))
 
+    keep_state_on_disk(updates.sparkSession)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
@@ -75,67 +76,24 @@ def start_changelog(
     return writer.start()
 
 
-def _latest_per_key(log: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Per key, the values of its row in the latest batch. A key has one row
-    per batch, so taking ``max_by(column, batch)`` column by column picks one
-    row; unlike a struct-valued ``max_by`` it runs as a hash aggregate in
-    generated code."""
+def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> DataFrame:
+    """The current table of a changelog: for each key, the row of its latest
+    batch. NULL key values form their own groups. A key has one row per batch, so
+    taking ``max_by(column, batch)`` column by column picks one row; unlike a
+    struct-valued ``max_by`` it runs as a hash aggregate in generated code."""
+    log = spark.read.parquet(sink_path)
     value_cols = [c for c in log.columns if c not in key_cols and c != "batch"]
     return log.groupBy(*key_cols).agg(
         *[F.max_by(F.col(c), F.col("batch")).alias(c) for c in value_cols]
     )
 
 
-def _snapshots(spark: SparkSession, sink_path: str) -> list[int]:
-    """Batch ids of the complete compacted snapshots of a changelog, oldest first."""
-    names = list_names(spark, sink_path, complete_only=True)
-    return sorted(int(n.rsplit("-", 1)[1]) for n in names if n.startswith("_snapshot-batch-"))
-
-
-def read_latest(spark: SparkSession, sink_path: str, key_cols: list[str]) -> DataFrame:
-    """The current table of a changelog: for each key, the row of its latest
-    batch. NULL key values form their own groups.
-
-    When the changelog has been compacted (:func:`compact_changelog`), only the
-    newest snapshot and the batches after it are read; the ``batch`` partition
-    filter prunes the older batch folders at listing time."""
-    snapshots = _snapshots(spark, sink_path)
-    if not snapshots:
-        return _latest_per_key(spark.read.parquet(sink_path), key_cols)
-    upto = snapshots[-1]
-    base = spark.read.parquet(f"{sink_path}/_snapshot-batch-{upto}").withColumn(
-        "batch", F.lit(upto))
-    newer = spark.read.parquet(sink_path).where(F.col("batch") > F.lit(upto))
-    return _latest_per_key(base.unionByName(newer), key_cols)
-
-
-def compact_changelog(spark: SparkSession, sink_path: str, key_cols: list[str]) -> int | None:
-    """Write the current table of a changelog as a snapshot covering every batch
-    written so far, so later reads skip those batches. Returns the batch id the
-    snapshot covers (None for an empty changelog). Safe to run while the stream
-    is writing: batches committed after the listing stay newer than the
-    snapshot. Batch folders are left in place."""
-    log = spark.read.parquet(sink_path)
-    upto = log.agg(F.max("batch")).collect()[0][0]
-    if upto is None or upto in _snapshots(spark, sink_path):
-        return upto
-    frozen = spark.read.parquet(sink_path).where(F.col("batch") <= F.lit(upto))
-    previous = _snapshots(spark, sink_path)
-    if previous:
-        base = spark.read.parquet(f"{sink_path}/_snapshot-batch-{previous[-1]}").withColumn(
-            "batch", F.lit(previous[-1]))
-        frozen = base.unionByName(frozen.where(F.col("batch") > F.lit(previous[-1])))
-    current = _latest_per_key(frozen, key_cols)
-    commit_output(spark, f"{sink_path}/_snapshot-batch-{upto}",
-                  lambda t: current.write.mode("errorifexists").parquet(t))
-    return upto
-
-
 def start_append(
     rows: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True,
     partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Run an append-only stream into a Parquet file sink (exactly once)."""
+    keep_state_on_disk(rows.sparkSession)
     writer = (
         rows.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint_path)
@@ -179,8 +137,9 @@ def hourly_tally_updates(
     Without ``lateness`` every window stays open, so a ballot arriving days late
     is still counted in its own hour (state is one row per hour, county and
     party). With ``lateness`` (for example ``"2 hours"``) a window closes once
-    the watermark passes its end and later arrivals for it are dropped; use it
-    with an append-mode sink, which then emits each window once, final."""
+    the watermark passes its end and later arrivals for it are dropped. An
+    append-mode sink then emits each window once, when it closes; a changelog also
+    holds the windows still open."""
     src = ballots if lateness is None else ballots.withWatermark(time_col, lateness)
     counted = src.groupBy(F.window(time_col, "1 hour").alias("w"), "county_id", "party_id").agg(
         F.count(F.lit(1)).alias("ballots")
@@ -238,6 +197,7 @@ def start_first_sightings(
         commit_output(batch.sparkSession, target,
                       lambda t: new.write.mode("errorifexists").parquet(t))
 
+    keep_state_on_disk(sightings.sparkSession)
     writer = (
         sightings.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
@@ -281,20 +241,39 @@ def switchers_from_choices(choices: DataFrame) -> DataFrame:
 
 
 def start_ballot_load(
-    lines: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str,
+    lines: DataFrame, table_path: str, quarantine_path: str, checkpoint_path: str,
     available_now: bool = True, line_col: str = "line", year_col: str = "election_year",
     id_col: str = "line_id",
-) -> list[StreamingQuery]:
-    """Load arriving raw ballot lines: typed rows appended to ``table_path``
-    (partitioned by year) and malformed lines with their reason appended to
-    ``quarantine_path``. Each sink is exactly once; a restart resumes from the
-    checkpoints, so every input file is processed once."""
-    typed = parse_ballot_lines(lines, line_col, on_malformed="drop", keep=[id_col, year_col])
-    typed = typed.select(id_col, "voter_id", "county_id", "party_id",
-                         F.col(year_col).cast("int").alias("year"))
+) -> StreamingQuery:
+    """Load arriving raw ballot lines: typed rows to ``table_path``
+    (``batch=<id>/year=<year>``) and malformed lines with their reason to
+    ``quarantine_path/batch=<id>``.
+
+    Each batch is parsed once and feeds both. Its two folders are committed once; a
+    retried batch writes only what is missing, so every line is loaded once."""
     extra = [c for c in ("file_name",) if c in lines.columns]
-    bad = quarantine_ballot_lines(lines, line_col, keep=[id_col, year_col, *extra])
-    return [
-        start_append(typed, table_path, f"{checkpoint_root}/ballots", available_now, ["year"]),
-        start_append(bad, quarantine_path, f"{checkpoint_root}/quarantine", available_now),
-    ]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checked = check_ballot_lines(batch, line_col, [id_col, year_col, *extra]).persist(StorageLevel.DISK_ONLY)
+        typed = checked.where("reason is null").select(
+            id_col, *BALLOT_COLUMNS, F.col(year_col).cast("int").alias("year"))
+        bad = checked.where("reason is not null").select(id_col, year_col, *extra, line_col, "reason")
+        try:
+            for rows, root, by in ((bad, quarantine_path, []), (typed, table_path, ["year"])):
+                target = f"{root}/batch={batch_id}"
+                if not path_exists(spark, target):
+                    commit_output(spark, target, lambda t, rows=rows, by=by: (
+                        rows.write.mode("errorifexists").partitionBy(*by).parquet(t)))
+        finally:
+            checked.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_loaded_ballots(spark: SparkSession, table_path: str) -> DataFrame:
+    """The typed rows written by :func:`start_ballot_load`, without batch ids."""
+    return spark.read.parquet(table_path).drop("batch")

@@ -63,13 +63,12 @@ def streaming_hourly_tally_watermarked(
     spark: SparkSession, data_dir: str, lateness: str = "2 hours"
 ) -> DataFrame:
     """Hourly tallies whose windows close ``lateness`` after their end (by the
-    latest casting time seen); ballots arriving after that are not counted.
-    Closed windows are appended once, final."""
+    latest casting time seen); ballots arriving after that are not counted. The
+    windows still open when the input ends are part of the result."""
     ballots = _table_stream(spark, data_dir, "ballots")
-    root = fresh_path(spark, "stream-hourly-tally-watermarked")
-    live.start_append(live.hourly_tally_updates(ballots, lateness=lateness),
-                      f"{root}/windows", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/windows")
+    tally = _run_changelog(spark, live.hourly_tally_updates(ballots, lateness=lateness),
+                           "stream-hourly-tally-watermarked", ["window_start", "county_id", "party_id"])
+    return tally.select("window_start", "window_end", "county_id", "party_id", "ballots")
 
 
 def streaming_ballot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +94,9 @@ def streaming_ballot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     streaming loader."""
     lines = _table_stream(spark, data_dir, "ballot_lines")
     root = fresh_path(spark, "stream-ballot-load")
-    for query in live.start_ballot_load(lines, f"{root}/ballots", f"{root}/quarantine",
-                                        f"{root}/checkpoint"):
-        query.awaitTermination()
-    return spark.read.parquet(f"{root}/ballots")
+    live.start_ballot_load(lines, f"{root}/ballots", f"{root}/quarantine",
+                           f"{root}/checkpoint").awaitTermination()
+    return live.read_loaded_ballots(spark, f"{root}/ballots")
 
 
 STREAMING_PARTY_TOTALS_SQL = """

@@ -313,16 +313,28 @@ def test_swing_outliers_flags_the_cell_against_the_trend(spark):
     assert got[0].party_median == 12.0 and got[0].mad == 3.0
 
 
-@pytest.mark.parametrize("limit", [0, 5_000_000])
-def test_conflicting_voters_both_paths(spark, monkeypatch, limit):
-    monkeypatch.setattr(tallies, "CONFLICT_BROADCAST_LIMIT", limit)
+def test_conflicting_voters_with_missing_parties_and_years(spark):
     b = fixture_ballots(spark, extra=[(2, 100, 3, 2008), (2, 100, None, 2008), (4, 100, 1, None),
                                       (4, 100, 2, None), (5, 200, 3, 2006)])
     assert rows(tallies.conflicting_voters(b)) == [(2, 2008, [2, 3], 3), (4, None, [1, 2], 2)]
 
 
-def test_approx_distinct_beyond_the_broadcast_limit_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(tallies, "SMALL_GROUP_BROADCAST_LIMIT", 0)
-    data = [(v, 1, 1, 2006) for v in range(5)] + [(9, None, 1, 2006)]
-    got = rows(tallies.approx_distinct_voters_by_county(spark.createDataFrame(data, SCHEMA)))
-    assert got == [(1, 2006, 5.0), (None, 2006, 1.0)]
+def test_orphan_codes_scan_ballots_once(spark, sf001_dir):
+    from tallyho.plans import elections
+
+    plan = elections.orphan_codes(spark, sf001_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("voter_id") == 1  # listed once, in the only scan of ballots
+
+
+def test_building_a_query_starts_no_job(spark, sf001_dir):
+    from tallyho.plans import corpus, elections
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building")
+    for query in (corpus.word_count, corpus.approx_distinct_words, elections.conflicting_voters,
+                  elections.approx_distinct_voters_by_county, elections.orphan_codes):
+        query(spark, sf001_dir)
+    jobs = tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Reading a Parquet footer for its schema is a job of one task.
+    assert all(len(tracker.getJobInfo(j).stageIds) == 1 for j in jobs)

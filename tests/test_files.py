@@ -222,8 +222,35 @@ def test_load_ballots_job_is_idempotent(spark, scratch):
                       (5, 1, 100, 3, 2008)]
     bad = sorted((r.line_id, r.reason) for r in spark.read.parquet(paths["quarantine"]).collect())
     assert bad == [(1, "bad_voter"), (3, "too_few_fields")]
-    jobs.load_ballots_job(lines, root)
+    jobs.load_ballots_job(lines, root, resume=True)
     assert spark.read.parquet(paths["ballots"]).count() == 4
+    with pytest.raises(FileExistsError):
+        jobs.load_ballots_job(lines, root)
+
+
+def test_keys_with_a_carriage_return_survive_write_and_read(spark, scratch):
+    out = os.path.join(scratch, "counts")
+    counts = spark.createDataFrame([("a\rb", 2), ("c\r", 1), ("d", 5)], "word string, n long")
+    write_key_value(counts, out, ["word"], "n")
+    read = read_key_value(spark, out, [("word", "string")], "n", line_sep="\n")
+    assert sorted(tuple(r) for r in read.collect()) == [("a\rb", 2), ("c\r", 1), ("d", 5)]
+
+
+def test_quarantine_and_tally_come_from_one_scan(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    source = spark.createDataFrame([("1\t100\t1",), ("made up",), ("2\t100\t1",)], "line string")
+    lines = source.mapInArrow(counted, "line string")
+    out = jobs.party_totals_job(lines, os.path.join(scratch, "t"), on_malformed="drop",
+                                quarantine_path=os.path.join(scratch, "q"))
+    assert read_part_lines(out) == ["1\t2"]
+    assert [r.line for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == ["made up"]
+    assert read.value == 3
 
 
 def test_word_count_law(spark, scratch):

@@ -193,37 +193,43 @@ def test_ballot_load_stream_exactly_once(spark, scratch):
                 shutil.copy(os.path.join(tmp, f), os.path.join(src, name + ".parquet"))
 
     def run():
-        for q in live.start_ballot_load(live.read_stream(spark, src), f"{root}/ballots",
-                                        f"{root}/quarantine", f"{root}/ck"):
-            q.awaitTermination()
+        live.start_ballot_load(live.read_stream(spark, src), f"{root}/ballots",
+                               f"{root}/quarantine", f"{root}/ck").awaitTermination()
 
     step([(1, 2006, "a", "1\t100\t1"), (2, 2006, "a", "voter\tcounty\tparty")], "one")
     run()
     run()
     step([(3, 2008, "b", "1\t100\t2"), (4, 2008, "b", "1\t100\t2")], "two")
     run()
-    loaded = sorted(tuple(r) for r in spark.read.parquet(f"{root}/ballots").collect())
+    loaded = sorted(tuple(r) for r in live.read_loaded_ballots(spark, f"{root}/ballots").collect())
     assert loaded == [(1, 1, 100, 1, 2006), (3, 1, 100, 2, 2008), (4, 1, 100, 2, 2008)]
     bad = [(r.line_id, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()]
     assert bad == [(2, "bad_voter")]
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch, sf001_dir):
-    lines = spark.read.parquet(f"{sf001_dir}/text_lines.parquet")
-    files = stage_files(lines, scratch, 3)
+def test_watermarked_changelog_holds_open_windows_and_drops_late_ballots(spark, scratch):
     src, root = os.path.join(scratch, "src"), os.path.join(scratch, "q")
-    deliver(files[:1], src)
-    run_changelog(spark, src, live.word_count_updates, root, ["word"])
-    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 0
-    deliver(files[1:2], src)
+    os.makedirs(src)
+    early, later = dt.datetime(2008, 11, 4, 9, 10), dt.datetime(2008, 11, 4, 15, 5)
+    _write_step(spark, [(1, 10, 1, 2008, early, early), (2, 10, 1, 2008, later, later)], src, "s1")
+    keys = ["window_start", "county_id", "party_id"]
+    run_changelog(spark, src, lambda s: live.hourly_tally_updates(s, lateness="2 hours"), root, keys)
+    _write_step(spark, [(3, 10, 1, 2008, early, later), (4, 10, 1, 2008, later, later)], src, "s2")
+    final = run_changelog(spark, src, lambda s: live.hourly_tally_updates(s, lateness="2 hours"), root, keys)
+    assert {(r.window_start.hour, r.ballots) for r in final.collect()} == {(9, 1), (15, 2)}
+
+
+def test_streams_keep_state_in_rocksdb_in_any_session(spark, scratch, sf001_dir):
+    from tallyho.streaming import tables
+
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    tables.streaming_party_totals(spark, sf001_dir).count()
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "q")
+    deliver(stage_files(spark.read.parquet(f"{sf001_dir}/text_lines.parquet"), scratch, 1), src)
     run_changelog(spark, src, live.word_count_updates, root, ["word"])
-    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 1
-    deliver(files[2:], src)
-    final = run_changelog(spark, src, live.word_count_updates, root, ["word"])
-    assert normalized(final.collect()) == normalized(text_ops.word_count(lines).collect())
-    assert live.compact_changelog(spark, f"{root}/changes", ["word"]) == 2
-    again = live.read_latest(spark, f"{root}/changes", ["word"])
-    assert normalized(again.collect()) == normalized(text_ops.word_count(lines).collect())
+    state = [f for _, _, files in os.walk(f"{root}/checkpoint/state") for f in files]
+    assert any(f.endswith((".zip", ".changelog")) for f in state)
 
 
 def test_read_latest_keeps_latest_nulls(spark, scratch):

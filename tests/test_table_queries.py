@@ -19,7 +19,6 @@ CASES = {
     "documents_word_count": (corpus.documents_word_count, corpus.DOCUMENTS_WORD_COUNT_SQL),
     "approx_top_words": (corpus.approx_top_words, corpus.APPROX_TOP_WORDS_SQL),
     "word_count_lines": (corpus.word_count_lines, corpus.WORD_COUNT_LINES_SQL),
-    "word_count_round_trip": (corpus.word_count_round_trip, corpus.WORD_COUNT_SQL),
     "party_totals": (elections.party_totals, elections.PARTY_TOTALS_SQL),
     "county_party_counts": (elections.county_party_counts, elections.COUNTY_PARTY_COUNTS_SQL),
     "county_party_counts_sorted": (elections.county_party_counts_sorted, elections.SORT_BY_KEY_SQL),
@@ -82,6 +81,9 @@ CASES = {
     "streaming_ballot_dedup": (streams.streaming_ballot_dedup, elections.BALLOT_DEDUP_SQL),
     "streaming_party_switchers": (streams.streaming_party_switchers, elections.PARTY_SWITCHERS_SQL),
     "streaming_hourly_tally": (streams.streaming_hourly_tally, streams.STREAMING_HOURLY_TALLY_SQL),
+    # These tables arrive in one batch, so no ballot is late for its window.
+    "streaming_hourly_tally_watermarked": (streams.streaming_hourly_tally_watermarked,
+                                           streams.STREAMING_HOURLY_TALLY_SQL),
 }
 
 

@@ -17,6 +17,8 @@ from tallyho.llm.numbering import number_within
 
 #: Slots after which a schedule repeats; weights are rounded to whole slots of a period.
 PERIOD = 4096
+#: Slots, of all phases together, up to which the schedule is broadcast: 16 MB.
+BROADCAST_SLOTS = 4_000_000
 
 
 def whole_shares(weights: list[float], period: int) -> list[int]:
@@ -102,13 +104,15 @@ def mix(
         [(names[i], *rest) for i, *rest in plan],
         "__name string, __first long, __end long, __begin long, __period int, __turns array<int>",
     )
+    if sum(len(own) for *_, own in plan) <= BROADCAST_SLOTS:
+        schedule = F.broadcast(schedule)
     block = F.floor(F.col("__nth") / block_rows)
     since = F.col("__block") - F.col("__first")
     slot = (F.col("__begin") + F.floor(since / F.size("__turns")) * F.col("__period")
             + F.get("__turns", (since % F.size("__turns")).cast("int")))
     return (
         number_within(named, "__source", [id_col], "__nth").withColumn("__block", block)
-        .join(F.broadcast(schedule), F.col("__source").eqNullSafe(F.col("__name"))
+        .join(schedule, F.col("__source").eqNullSafe(F.col("__name"))
               & (F.col("__block") >= F.col("__first")) & (F.col("__block") < F.col("__end")))
         .select(*[f"`{c}`" for c in docs.columns], slot.alias(slot_col),
                 (slot * block_rows + F.col("__nth") % block_rows).alias(place_col))

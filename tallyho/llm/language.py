@@ -52,8 +52,7 @@ def separate(rows: np.ndarray, positive: np.ndarray, ridge: float = 0.1) -> np.n
     Each step solves the least-squares problem of the rows inside the margin; it ends when
     these stay the same. Works on the rows' inner products, so few rows make it fast.
     """
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    signs, products = np.where(positive, 1.0, -1.0), rows @ rows.T
+    signs, products = np.where(positive, 1.0, -1.0), (rows @ rows.T).astype(float) + 1
     inside = np.ones(len(rows), bool)
     for _ in range(30):
         part = np.flatnonzero(inside)
@@ -63,7 +62,7 @@ def separate(rows: np.ndarray, positive: np.ndarray, ridge: float = 0.1) -> np.n
         if not now.any() or (now == inside).all():
             break
         inside = now
-    return rows.T @ dual
+    return np.append(dual.astype(rows.dtype) @ rows, dual.sum())
 
 
 @dataclass
@@ -76,8 +75,10 @@ class Duels:
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> Duels:
         names = sorted(set(labels))
-        weights = [separate(rows[mine], labels[mine] == a) for a, b in combinations(names, 2)
-                   for mine in [np.isin(labels, [a, b])]]
+        weights = []
+        for a, b in combinations(names, 2):
+            mine = np.isin(labels, [a, b])
+            weights.append(separate(rows if mine.all() else rows[mine], labels[mine] == a))
         return cls(names, np.array(weights).reshape(len(weights), rows.shape[1] + 1))
 
     def winner(self, row: np.ndarray) -> tuple[str, float]:
@@ -134,8 +135,11 @@ def train(
     found = drawn.mapInArrow(described, "row binary, lang string").toArrow()
     if not found.num_rows:
         return None
-    rows = np.frombuffer(b"".join(found.column("row").to_pylist()), "<f4").reshape(found.num_rows, -1).astype(float)
+    rows = np.empty((found.num_rows, 1 << BUCKET_BITS), "<f4")
+    for row, packed in zip(rows, found.column("row")):
+        row[:] = np.frombuffer(packed.as_buffer(), "<f4")
     langs = np.array(found.column("lang").to_pylist(), dtype=object)
+    del found
     family = np.array([families.get(lang, lang) for lang in langs], dtype=object)
     return Model(Duels.fit(rows, family),
                  {f: Duels.fit(rows[family == f], langs[family == f]) for f in set(family)})

@@ -21,9 +21,13 @@ from tallyho.llm.vectors import matrix, usable_vectors
 
 #: Vectors, at most, that the centres are fitted on, and for each centre.
 SAMPLE_ROWS, SAMPLE_PER_LIST = 32_768, 8
-#: Vectors that a list should hold, as far as the sample allows enough centres, and the most
-#: of a list that one task compares at a time.
-LIST_ROWS, BLOCK_ROWS = 512, 8192
+#: Vectors that a list should hold, as far as the sample allows enough centres.
+LIST_ROWS = 512
+#: Lists that are compared together, so that a query gets one result from all of them; and
+#: the most vectors and readings of a list by a query that one comparison takes.
+TOGETHER, BLOCK_ROWS, BLOCK_READINGS = 16, 16_384, 65_536
+#: Queries whose scores are in memory at a time.
+QUERIES_AT_ONCE = 256
 #: A vector joins other lists whose centres are at most so many times as far as its nearest,
 #: up to so many lists.
 BORDER, COPIES = 1.05, 3
@@ -109,20 +113,34 @@ class Centres:
 def best_matches(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
     """The ``k`` rows of largest inner product for each query but itself, ties to the smaller id."""
     found = []
-    scores = queries @ rows.T
-    scores[query_ids[:, None] == ids] = -np.inf
-    for query_id, query, row in zip(query_ids, queries, scores):
-        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        # Sums in one fixed order, so that equal vectors score equally.
-        near = np.flatnonzero((row >= least - 1e-9 * max(1.0, abs(least))) & (row > -np.inf) if np.isfinite(least) else row > -np.inf)
-        exact = (rows[near] * query).sum(1)
-        top = np.lexsort((ids[near], -exact))[:k]
-        found.append((np.full(len(top), query_id), ids[near][top], exact[top]))
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        part = slice(at, at + QUERIES_AT_ONCE)
+        scores = queries[part] @ rows.T
+        scores[query_ids[part, None] == ids] = -np.inf
+        for query_id, query, row in zip(query_ids[part], queries[part], scores):
+            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+            # Sums in one fixed order, so that equal vectors score equally.
+            near = np.flatnonzero((row >= least - 1e-9 * max(1.0, abs(least))) & (row > -np.inf) if np.isfinite(least) else row > -np.inf)
+            exact = (rows[near] * query).sum(1)
+            top = np.lexsort((ids[near], -exact))[:k]
+            found.append((np.full(len(top), query_id), ids[near][top], exact[top]))
     parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
     return pa.table([pa.array(parts[0], pa.int64()), pa.array(parts[1], pa.int64()), pa.array(parts[2], pa.float64())],
                     ["query_id", "id", "score"])
 
 
+def merged(tables: list[pa.Table], k: int) -> pa.Table:
+    """The ``k`` best matches of each query from several lists that may share vectors."""
+    table = pa.concat_tables(tables)
+    query, key, score = (column.to_numpy() for column in table.columns)
+    order = np.lexsort((key, -score, query))
+    query, key = query[order], key[order]
+    fresh = np.append(True, (query[1:] != query[:-1]) | (key[1:] != key[:-1]))[:len(order)]
+    order, query = order[fresh], query[fresh]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return table.take(pa.array(order[place < k]))
+
+
 def ranked(matches: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
@@ -200,24 +218,37 @@ def search(
                 lists = [shared.value.walk(row, ratio, sizes, k + 1) for row in matrix(batch.column("vector"), asked_kind)]
                 yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
 
-    lists = postings.select("id", "vector", F.explode("lists").alias("list"))
-    blocks = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = lists.join(blocks, "list").select("list", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "id", "vector")
-    readers = (
+    group = F.floor(F.col("list") / TOGETHER).alias("group")
+    lists = postings.select("id", "vector", F.explode("lists").alias("list")).select("*", group)
+    readings = (
         asked.mapInArrow(walked, "id long, size int, vector binary, lists array<int>")
-        .select("id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "vector")
+        .select("id", "vector", F.explode("lists").alias("list")).select("*", group).checkpoint()
     )
-
-    def compared(rows: pa.Table, readers: pa.Table) -> pa.Table:
-        if not rows.num_rows or not readers.num_rows:
-            return best_matches(np.zeros(0, int), np.zeros((0, 1)), np.zeros(0, int), np.zeros((0, 1)), k)
-        return best_matches(rows.column("id").to_numpy(), matrix(rows.column("vector"), kind),
-                            readers.column("id").to_numpy(), matrix(readers.column("vector"), asked_kind), k)
-
-    matches = dealt.groupBy("list", "block").cogroup(readers.groupBy("list", "block")).applyInArrow(
-        compared, "query_id long, id long, score double"
+    cuts = lists.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).join(
+        readings.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_READINGS).cast("int").alias("parts")), "group"
     )
+
+    def dealt(df: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
+        """Each row in a block of its own side, with every block of the other side."""
+        return df.join(cuts, "group").select(
+            "group", F.pmod(F.xxhash64("id"), F.col(count)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other), "list", "id", "vector",
+        )
+
+    def compared(rows: pa.Table, readings: pa.Table) -> pa.Table:
+        found = [best_matches(np.zeros(0, int), np.zeros((0, 1)), np.zeros(0, int), np.zeros((0, 1)), k)]
+        if rows.num_rows and readings.num_rows:
+            ids, stored, of = rows.column("id").to_numpy(), matrix(rows.column("vector"), kind), rows.column("list").to_numpy()
+            by, asking, reads = (readings.column("id").to_numpy(), matrix(readings.column("vector"), asked_kind),
+                                 readings.column("list").to_numpy())
+            for one in np.intersect1d(of, reads):
+                found.append(best_matches(ids[of == one], stored[of == one], by[reads == one], asking[reads == one], k))
+        return merged(found, k)
+
+    keys = ["group", "block", "part"]
+    matches = dealt(lists, "block", "blocks", "part", "parts").groupBy(*keys).cogroup(
+        dealt(readings, "part", "parts", "block", "blocks").groupBy(*keys)
+    ).applyInArrow(compared, "query_id long, id long, score double")
     return ranked(matches, k)
 
 

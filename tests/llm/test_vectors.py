@@ -48,7 +48,9 @@ def test_equal_vectors_count_each_other(spark):
 
 def test_neighbours_reach_the_recall(spark, rows, monkeypatch):
     monkeypatch.setattr(nearest, "LIST_ROWS", 40)
-    monkeypatch.setattr(nearest, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(nearest, "BLOCK_READINGS", 500)
+    monkeypatch.setattr(nearest, "QUERIES_AT_ONCE", 10)
     rows = rows * np.linspace(0.5, 2, len(rows))[:, None]
     stored = made_up(spark, rows, "double")
     found = nearest.search(stored, stored.where("vec_id % 10 = 0"), k=10).collect()

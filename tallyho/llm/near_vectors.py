@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import smallest_reachable
-from tallyho.llm.vectors import matrix, unit, usable_vectors
+from tallyho.llm.vectors import matrix, packed_vectors, unit
 
 #: Projections whose windows are counted, and the half-width of a window in standard
 #: deviations of the difference that two vectors at the threshold have on a projection.
@@ -99,11 +99,12 @@ def near_duplicates(
 
     Vectors that are null, empty, zero or hold null or non-finite numbers have no links, nor
     have vectors of different sizes with each other. Equal vectors are compared as one and
-    counted as many; ids should be unique. A large group of near copies is compared in
+    counted as many, repeated rows included, each of which is returned. A large group of near copies is compared in
     blocks, and each block returns a row for each of its vectors, not for each pair.
     """
-    vectors, kind = usable_vectors(df, id_col, vector_col)
-    vectors = vectors.checkpoint()
+    packed, kind = packed_vectors(df, id_col, vector_col)
+    packed = packed.checkpoint()
+    vectors = packed.where("vector is not null")
     distinct = vectors.groupBy("size", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
     probes = {}
     for size, total in distinct.groupBy("size").count().collect():
@@ -171,8 +172,5 @@ def near_duplicates(
         .select("size", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "first").alias("component"))
     )
-    linked = vectors.join(named, ["size", "vector"]).select(F.col("id").alias("linked_id"), "n_links", "component")
-    ids = df.select(F.col(id_col).cast("long").alias("id"))
-    return ids.join(linked, F.col("id") == F.col("linked_id"), "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
-    )
+    alone = packed.where("vector is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return vectors.join(named, ["size", "vector"]).select("id", "n_links", "component").union(alone)

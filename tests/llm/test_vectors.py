@@ -46,6 +46,12 @@ def test_equal_vectors_count_each_other(spark):
     assert near_vectors.near_duplicates(made_up(spark, []).limit(0)).count() == 0
 
 
+def test_repeated_rows_are_returned_once_each(spark):
+    rows = made_up(spark, [[1, 2, 3], [-1, 0, 0]]).where("vec_id < 100 or vec_id = 10000")
+    found = near_vectors.near_duplicates(rows.union(rows)).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0)] * 2 + [(1, 1, 1)] * 2 + [(10_000, 0, 10_000)] * 2
+
+
 def test_neighbours_reach_the_recall(spark, rows, monkeypatch):
     monkeypatch.setattr(nearest, "LIST_ROWS", 40)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 300)

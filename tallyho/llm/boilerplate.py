@@ -27,13 +27,24 @@ def _key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the sorted places ``gone``: the stretches between them,
+    joined. The work is in proportion to the lines, however many go."""
+
+    def stretch(i: Column) -> Column:
+        start = F.coalesce(F.get(gone, i - 1) + 1, F.lit(0))
+        return F.slice(lines, start + 1, F.coalesce(F.get(gone, i), F.size(lines)) - start)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), stretch))
+
+
 def line_keys(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
-    """``id``, ``site`` and ``key`` of each distinct line of each document, stored once for
-    the steps that need them."""
-    keys = F.array_compact(F.transform(_lines(F.col(text_col)), _key))
+    """``id``, ``site``, ``at`` (from 0) and ``key`` of each line of each document that isn't
+    blank, stored once for the steps that need them."""
     return docs.select(
-        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.explode(F.array_distinct(keys)).alias("key")
-    ).checkpoint()
+        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
+        F.posexplode(F.transform(_lines(F.col(text_col)), _key)).alias("at", "key"),
+    ).where("key is not null").checkpoint()
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -75,16 +86,16 @@ def remove_shared_lines(
     """
     keys = line_keys(docs, id_col, site_col, text_col)
     found = (
-        keys.select(F.col("id").alias("__id"), "key").join(shared_lines(keys, min_sites), "key")
-        .groupBy("__id").agg(F.collect_set("key").alias("__shared"))
+        keys.select(F.col("id").alias("__id"), "at", "key").join(shared_lines(keys, min_sites), "key")
+        .groupBy("__id").agg(F.sort_array(F.collect_set(F.struct("at", "key"))).alias("__shared"))
     )
-    lines = F.col("__lines")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__shared", _key(line)), F.lit(False)))
+    # Rows that share an id see each other's places; a line's own key tells whose it is.
+    own = F.filter("__shared", lambda line: _key(F.get("__lines", line["at"])) == line["key"])
     joined = (
         docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
         .withColumn("__lines", F.when(F.col("__shared").isNotNull(), _lines(F.col(text_col))))
-        .withColumn("__kept", kept)
-        .withColumn("__new", F.array_join("__kept", "\n"))
+        .withColumn("__gone", F.transform(own, lambda line: line["at"]))
+        .withColumn("__new", F.array_join(_without(F.col("__lines"), F.col("__gone")), "\n"))
     )
     cut = F.length("__new") >= (1 - most) * F.length(text_col)
     columns = [
@@ -92,6 +103,5 @@ def remove_shared_lines(
         for c in docs.columns
     ]
     if count_col:
-        removed = F.size("__lines") - F.size("__kept")
-        columns.append(F.when(cut, removed).otherwise(0).alias(count_col))
+        columns.append(F.when(cut, F.size("__gone")).otherwise(0).alias(count_col))
     return joined.select(*columns)

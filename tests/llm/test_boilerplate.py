@@ -25,6 +25,17 @@ def test_shared_lines_go_and_the_rest_stays(spark):
     assert boilerplate.remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_each_place_of_a_shared_line_is_cut(spark):
+    # Made up for the test: the shared line leads, ends, follows itself and stands between others.
+    shapes = ["N\nown words\nN\nN\nmore own words\n", "own words first\nN", "N\n\nown words last", "only own words here"]
+    rows = [(i, shapes[i % 4].replace("own", f"own {i}"), f"s{i}") for i in range(40)]
+    rows += [(0, "another text of id 0\nwith lines\nof its own", "s0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = boilerplate.remove_shared_lines(docs, count_col="gone").collect()
+    expected = [(i, "\n".join(line for line in t.split("\n") if line != "N"), t.split("\n").count("N")) for i, t, _ in rows]
+    assert sorted((r.doc_id, r.text, r.gone) for r in found) == sorted(expected)
+
+
 def test_spread_counts_distinct_sites_exactly_at_the_threshold(spark):
     rng = random.Random(2)
     sites = defaultdict(set)

@@ -106,6 +106,19 @@ class Model:
         return language, min(sure, among)
 
 
+def drawn_texts(labelled: DataFrame, rows_per_language: int) -> DataFrame | None:
+    """``text`` and ``lang`` of about ``rows_per_language`` texts of each language, drawn by a
+    hash of the text. Copies count as one text, so a large group of them can't fill the
+    sample."""
+    given = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["texts"] for r in given.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
+    if not sizes:
+        return None
+    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, rows_per_language / n)]), F.col("lang"))
+    drawn = given.where(F.shiftrightunsigned("hash", 1) <= share * float(1 << 63))
+    return drawn.groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
+
+
 def train(
     labelled: DataFrame,
     rows_per_language: int = 400,
@@ -113,16 +126,13 @@ def train(
     lang_col: str = "lang",
     families: dict[str, str] = FAMILIES,
 ) -> Model | None:
-    """Fit on about ``rows_per_language`` documents of each language, drawn by a hash of the
-    text; None if no document has a label and a letter.
+    """Fit on about ``rows_per_language`` different texts of each language; None if no
+    document has a label and a letter.
 
     Their features, of fixed size, reach the driver, not their texts.
     """
-    given = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & has_letter(F.col("text"))
-    )
-    sizes = {r["lang"]: r["count"] for r in given.groupBy("lang").count().collect()}
-    if not sizes:
+    drawn = drawn_texts(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), rows_per_language)
+    if drawn is None:
         return None
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +140,6 @@ def train(
             rows = [features(text.as_py()).astype("<f4").tobytes() for text in batch.column(0)]
             yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1)], ["row", "lang"])
 
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, rows_per_language / n)]), F.col("lang"))
-    drawn = given.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     found = drawn.mapInArrow(described, "row binary, lang string").toArrow()
     if not found.num_rows:
         return None

@@ -24,9 +24,9 @@ SEED = 42
 CHUNK = 1 << 16
 #: The low bit of every two-bit segment.
 LOW_BITS = 0x5555555555555555
-#: Groups of segments beyond the number of bits that may differ. Two more give each join
-#: key two whole groups that agree.
-SPARE_GROUPS = 2
+#: Groups of segments beyond the number of bits that may differ. Three more give each join
+#: key three whole groups that agree: half of all segments, or about sixteen million cells.
+SPARE_GROUPS = 3
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -77,9 +77,9 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (``print``, ``other``) of distinct fingerprints that differ in at most
     ``max_bits`` bits, the smaller first.
 
-    The 32 segments are dealt into ``max_bits`` + 2 groups. A Manhattan distance of at
-    most ``max_bits`` leaves at least two groups with equal counts, so joining on the
-    counts of each two groups, the grid cells, meets every pair. A fingerprint has a
+    The 32 segments are dealt into ``max_bits`` + 3 groups. A Manhattan distance of at
+    most ``max_bits`` leaves at least three groups with equal counts, so joining on the
+    counts of each three groups, the grid cells, meets every pair. A fingerprint has a
     bounded number of neighbours, so the pairs grow in proportion to the input.
     """
     low = F.lit(LOW_BITS)

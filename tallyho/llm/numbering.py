@@ -16,17 +16,19 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str) -> Dat
     numbered in any order. ``df`` is evaluated twice, so pass a stored one if it is costly.
     """
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = df.withColumn("__slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
-    before = Window.partitionBy(group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Columns without nulls: the window and the join then share one shuffle of the rows.
+    cut = df.withColumns({
+        "__named": F.coalesce(F.col(group).cast("string"), F.lit("")), "__none": F.col(group).isNull(),
+        "__slice": F.pmod(F.xxhash64(*order), F.lit(slices)),
+    })
+    cell = ["__named", "__none", "__slice"]
+    before = Window.partitionBy("__named", "__none").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        cut.groupBy(group, "__slice").agg(F.count("*").alias("__rows"))
-        .select(F.col(group).alias("__group"), F.col("__slice").alias("__cut"),
-                F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
+        cut.groupBy(*cell).agg(F.count("*").alias("__rows"))
+        .select(*cell, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
     )
-    within = F.row_number().over(Window.partitionBy(group, "__slice").orderBy(*order))
     return (
-        cut.withColumn("__row", within)
-        .join(starts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__slice") == F.col("__cut")))
-        .withColumn(name, F.col("__start") + F.col("__row") - 1)
-        .drop("__slice", "__row", "__group", "__cut", "__start")
+        cut.withColumn("__row", F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
+        .join(starts, cell).withColumn(name, F.col("__start") + F.col("__row") - 1)
+        .drop(*cell, "__row", "__start")
     )

@@ -38,6 +38,14 @@ def test_every_row_gets_a_place_of_its_own(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_for_their_places(spark, scratch):
+    docs = spark.range(300).selectExpr("id as doc_id", "cast(id % 3 as string) as source", "repeat('x', 9) as text")
+    docs.write.parquet(f"{scratch}/docs")
+    plan = mixing.mix(spark.read.parquet(f"{scratch}/docs"))._jdf.queryExecution().executedPlan().toString()
+    # Above the first scan, that of the texts, stand only the steps that its rows go through.
+    assert plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_files_follow_the_mixture(spark, scratch):
     docs = spark.range(300).selectExpr("id as doc_id", "cast(id % 3 as string) as source", "'x' as place")
     out = mixing.mixed_layout(docs)

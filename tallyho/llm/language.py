@@ -129,7 +129,7 @@ def train(
     """Fit on about ``rows_per_language`` different texts of each language; None if no
     document has a label and a letter.
 
-    Their features, of fixed size, reach the driver, not their texts.
+    Their features, of fixed size, reach the driver in half precision, not their texts.
     """
     drawn = drawn_texts(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), rows_per_language)
     if drawn is None:
@@ -137,7 +137,7 @@ def train(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(text.as_py()).astype("<f4").tobytes() for text in batch.column(0)]
+            rows = [features(text.as_py()).astype("<f2").tobytes() for text in batch.column(0)]
             yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1)], ["row", "lang"])
 
     found = drawn.mapInArrow(described, "row binary, lang string").toArrow()
@@ -145,7 +145,7 @@ def train(
         return None
     rows = np.empty((found.num_rows, 1 << BUCKET_BITS), "<f4")
     for row, packed in zip(rows, found.column("row")):
-        row[:] = np.frombuffer(packed.as_buffer(), "<f4")
+        row[:] = np.frombuffer(packed.as_buffer(), "<f2")
     langs = np.array(found.column("lang").to_pylist(), dtype=object)
     del found
     family = np.array([families.get(lang, lang) for lang in langs], dtype=object)

@@ -3,6 +3,9 @@
 A line's spread is the number of distinct sites it occurs on. It is counted by a
 HyperLogLog sketch for each line hash, which merges across tasks; only lines whose
 estimate lies near the threshold are counted exactly. All steps are DataFrame functions.
+
+Lines are also shared where whole documents are copies of each other. Those keep their
+place among the same number of lines, which tells them from boilerplate.
 """
 
 from __future__ import annotations
@@ -39,12 +42,14 @@ def _without(lines: Column, gone: Column) -> Column:
 
 
 def line_keys(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
-    """``id``, ``site``, ``at`` (from 0) and ``key`` of each line of each document that isn't
-    blank, stored once for the steps that need them."""
+    """``id``, ``site``, ``lines`` (how many the document has), ``at`` (from 0) and ``key`` of
+    each line of each document that isn't blank, stored once for the steps that need them."""
     return docs.select(
         F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
-        F.posexplode(F.transform(_lines(F.col(text_col)), _key)).alias("at", "key"),
-    ).where("key is not null").checkpoint()
+        F.transform(_lines(F.col(text_col)), _key).alias("keys"),
+    ).select("id", "site", F.size("keys").alias("lines"), F.posexplode("keys").alias("at", "key")).where(
+        "key is not null"
+    ).checkpoint()
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -67,6 +72,13 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("key")
 
 
+def marked_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``key`` and ``copied`` of the ``shared`` lines: whether more than half of a line's
+    occurrences have the same place among as many ``lines``, as in copies of one document."""
+    places = lines.join(shared, "key").groupBy("key", "lines", "at").count()
+    return places.groupBy("key").agg((2 * F.max("count") > F.sum("count")).alias("copied"))
+
+
 def remove_shared_lines(
     docs: DataFrame,
     min_sites: int = 10,
@@ -78,26 +90,34 @@ def remove_shared_lines(
 ) -> DataFrame:
     """``docs`` without the lines that occur on ``min_sites`` distinct sites or more.
 
-    A document keeps its lines if shared ones make up more than the share ``most`` of its
-    characters: it is then a copy of a document that many sites carry, which near-duplicate
-    removal drops or keeps whole. Lines compare without surrounding white space; blank
-    lines stay. Null texts stay null, and repeated rows are all kept. With ``count_col``, a
-    column of that name holds the number of lines removed.
+    Where copied lines make up more than the share ``most`` of a document's characters, it
+    is a copy of a document that many sites carry. It keeps them, for near-duplicate removal
+    to drop it or keep it whole, and loses its other shared lines. A document that would lose
+    all its text keeps it for the same reason. Lines compare without surrounding white space;
+    blank lines stay. Null texts stay null, and repeated rows are all kept. With
+    ``count_col``, a column of that name holds the number of lines removed.
     """
     keys = line_keys(docs, id_col, site_col, text_col)
+    shared = marked_copies(keys, shared_lines(keys, min_sites))
     found = (
-        keys.select(F.col("id").alias("__id"), "at", "key").join(shared_lines(keys, min_sites), "key")
-        .groupBy("__id").agg(F.sort_array(F.collect_set(F.struct("at", "key"))).alias("__shared"))
+        keys.select(F.col("id").alias("__id"), "at", "key").join(shared, "key")
+        .groupBy("__id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "copied"))).alias("__shared"))
     )
     # Rows that share an id see each other's places; a line's own key tells whose it is.
     own = F.filter("__shared", lambda line: _key(F.get("__lines", line["at"])) == line["key"])
+    copied = F.aggregate(
+        "__own", F.lit(0), lambda n, line: n + F.when(line["copied"], F.length(F.get("__lines", line["at"]))).otherwise(0)
+    )
     joined = (
         docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
         .withColumn("__lines", F.when(F.col("__shared").isNotNull(), _lines(F.col(text_col))))
-        .withColumn("__gone", F.transform(own, lambda line: line["at"]))
+        .withColumn("__own", own)
+        .withColumn("__copy", copied > most * F.length(text_col))
+        .withColumn("__cut", F.when(F.col("__copy"), F.filter("__own", lambda line: ~line["copied"])).otherwise(F.col("__own")))
+        .withColumn("__gone", F.transform("__cut", lambda line: line["at"]))
         .withColumn("__new", F.array_join(_without(F.col("__lines"), F.col("__gone")), "\n"))
     )
-    cut = F.length("__new") >= (1 - most) * F.length(text_col)
+    cut = F.col("__new").rlike(r"\S")
     columns = [
         F.when(cut, F.col("__new")).otherwise(F.col(text_col)).alias(c) if c == text_col else F.col(f"`{c}`")
         for c in docs.columns

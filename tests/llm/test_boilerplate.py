@@ -36,6 +36,18 @@ def test_each_place_of_a_shared_line_is_cut(spark):
     assert sorted((r.doc_id, r.text, r.gone) for r in found) == sorted(expected)
 
 
+def test_short_documents_lose_notices_and_copies_stay_whole(spark):
+    # Made up for the test: notices longer than what they accompany, and copies on many sites.
+    rows = [(i, "\n".join([f"own {i}"] * (i % 7 + 1) + [NOTICE]), f"s{i}") for i in range(42)]
+    story = [f"Line {n} of a story that many sites carry." for n in range(6)]
+    copies = [(100 + i, [line + "!" * (n == i % 6) for n, line in enumerate(story)], f"s{i}") for i in range(30)]
+    rows += [(i, "\n".join(lines), site) for i, lines, site in copies[:29]]
+    rows += [(i, "\n".join([NOTICE, *lines]), site) for i, lines, site in copies[29:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs).collect()}
+    assert found == {i: t.replace(f"\n{NOTICE}", "").replace(f"{NOTICE}\n", "") for i, t, _ in rows}
+
+
 def test_spread_counts_distinct_sites_exactly_at_the_threshold(spark):
     rng = random.Random(2)
     sites = defaultdict(set)

@@ -52,17 +52,18 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``print`` (the fingerprint's 64 bits as a signed long) of each document."""
+    """``id``, ``text_key`` (a hash of the text) and ``print`` (the fingerprint's 64 bits as a
+    signed long) of each document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)),
+            prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(2)),
                                  np.uint64, batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "print"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))], ["id", "text_key", "print"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        hashed, "id long, print long"
-    )
+    return docs.select(
+        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
+    ).mapInArrow(hashed, "id long, text_key long, print long")
 
 
 def group_masks(max_bits: int) -> list[int]:
@@ -111,12 +112,12 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``id``, ``print`` and ``component`` of each document: documents are linked where
+    """``id``, ``text_key``, ``print`` and ``component`` of each document: documents are linked where
     their fingerprints differ in at most ``max_bits`` bits, and a component is named by the
     smallest id that links reach.
 
     Texts without a word, null ones included, have fingerprint zero and are linked like any
-    others. Repeated rows are returned once each. Equal fingerprints are joined as one, so
+    others. A group of rows without an id has a null component. Repeated rows are returned once each. Equal fingerprints are joined as one, so
     a large group of copies costs no more than its rows.
     """
     prints = fingerprints(docs, words, id_col, text_col).checkpoint()
@@ -130,7 +131,7 @@ def near_duplicates(
     named = distinct.join(smallest_reachable(links), F.col("first") == F.col("node"), "left").select(
         F.col("print").alias("p"), F.coalesce("component", "first").alias("component")
     )
-    return prints.join(named, F.col("print") == F.col("p")).select("id", "print", "component")
+    return prints.join(named, F.col("print") == F.col("p")).select("id", "text_key", "print", "component")
 
 
 def keep_one_of_each(
@@ -138,15 +139,17 @@ def keep_one_of_each(
 ) -> DataFrame:
     """``docs`` with the document of smallest id of each group of near duplicates.
 
-    Repeated rows count as one document. Rows that share an id but not a text stay together
-    if one of them is kept.
+    Repeated rows count as one document. Different texts that share an id, or have none, are
+    documents of their own.
     """
-    kept = near_duplicates(docs, words, max_bits, id_col, text_col).where("id = component").select(
-        F.col("id").alias("__kept")
+    kept = (
+        near_duplicates(docs, words, max_bits, id_col, text_col).where(F.col("id").eqNullSafe(F.col("component")))
+        .groupBy(F.col("id").alias("__kept"), "print").agg(F.min("text_key").alias("__key"))
     )
     repeat = Window.partitionBy(id_col, "__text").orderBy("__text")
     return (
-        docs.join(kept, F.col(id_col) == F.col("__kept"), "left_semi")
-        .withColumn("__text", F.xxhash64(text_col)).withColumn("__repeat", F.row_number().over(repeat))
+        docs.withColumn("__text", F.xxhash64(text_col))
+        .join(kept, F.col(id_col).eqNullSafe(F.col("__kept")) & (F.col("__text") == F.col("__key")), "left_semi")
+        .withColumn("__repeat", F.row_number().over(repeat))
         .where("__repeat = 1").select(*[f"`{c}`" for c in docs.columns])
     )

@@ -18,6 +18,8 @@ SKETCH_BITS = 12
 #: Estimates this close to the threshold, as a share of it, are replaced by exact counts:
 #: three standard errors, and half a site for rounding.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Tasks that share the occurrences of one line in a join.
+SPREAD = 8
 
 
 def _lines(text: Column) -> Column:
@@ -52,12 +54,23 @@ def line_keys(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> Dat
     ).checkpoint()
 
 
+def occurrences(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``lines`` whose key is in ``keys``, with the columns of both.
+
+    A third of all documents may hold the same line, so its occurrences are dealt over
+    several tasks and its row of ``keys`` is sent to each. Such keys occur on many sites,
+    which keeps their copies fewer than the lines.
+    """
+    dealt = keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return lines.withColumn("part", F.pmod(F.hash("id"), F.lit(SPREAD))).join(dealt, ["key", "part"]).drop("part")
+
+
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``key`` of the ``lines`` (``site``, ``key``) that occur on ``min_sites`` sites or more.
+    """``key`` of the ``lines`` (``id``, ``site``, ``key``) that occur on ``min_sites`` sites or more.
 
     Rows without a site count towards none.
     """
-    seen = lines.where("site is not null").select("site", "key")
+    seen = lines.where("site is not null").select("id", "site", "key")
     margin = min_sites * MARGIN + 0.5
     spread = (
         seen.groupBy("key").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
@@ -66,7 +79,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     )
     near = F.col("sites") <= min_sites + margin
     exact = (
-        seen.join(spread.where(near).select("key"), "key", "left_semi")
+        occurrences(seen, spread.where(near).select("key"))
         .groupBy("key").agg(F.count_distinct("site").alias("sites"))
     )
     return spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("key")
@@ -75,7 +88,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def marked_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """``key`` and ``copied`` of the ``shared`` lines: whether more than half of a line's
     occurrences have the same place among as many ``lines``, as in copies of one document."""
-    places = lines.join(shared, "key").groupBy("key", "lines", "at").count()
+    places = occurrences(lines, shared).groupBy("key", "lines", "at").count()
     return places.groupBy("key").agg((2 * F.max("count") > F.sum("count")).alias("copied"))
 
 
@@ -100,8 +113,8 @@ def remove_shared_lines(
     keys = line_keys(docs, id_col, site_col, text_col)
     shared = marked_copies(keys, shared_lines(keys, min_sites))
     found = (
-        keys.select(F.col("id").alias("__id"), "at", "key").join(shared, "key")
-        .groupBy("__id").agg(F.sort_array(F.collect_set(F.struct("at", "key", "copied"))).alias("__shared"))
+        occurrences(keys.select("id", "at", "key"), shared).groupBy(F.col("id").alias("__id"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "key", "copied"))).alias("__shared"))
     )
     # Rows that share an id see each other's places; a line's own key tells whose it is.
     own = F.filter("__shared", lambda line: _key(F.get("__lines", line["at"])) == line["key"])

@@ -64,7 +64,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language.train(docs.where(~held_out))
     found = language.language_of(spark, model, F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")

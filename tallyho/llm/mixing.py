@@ -1,76 +1,99 @@
 """Interleaving sources at target weights by Pfair scheduling.
 
-Each source's documents form blocks. With weight w, its block j may not start before slot
-floor(j / w) and must be done by slot ceil((j + 1) / w). Serving the earliest deadline among
-the blocks released keeps every source within one block of its target at every slot.
+Each source's documents form blocks. In the ideal mixture all sources are served at once, in
+proportion to their weights, until they are used up. A block may not start before the slot in
+which the ideal reaches it, and must be done by the slot in which the ideal completes it.
+Serving the earliest deadline among the blocks released keeps every source within one block
+of the ideal at every slot, however long the mixture is.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_right
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import accumulate
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.numbering import number_within
 
-#: Slots after which a schedule repeats; weights are rounded to whole slots of a period.
-PERIOD = 4096
-#: Slots, of all phases together, up to which the schedule is broadcast: 16 MB.
+#: Blocks of a source whose slots are stored, and joined to its rows, together.
+RUN = 1024
+#: Slots up to which the schedule is broadcast: 32 MB.
 BROADCAST_SLOTS = 4_000_000
 
 
-def whole_shares(weights: list[float], period: int) -> list[int]:
-    """Whole numbers of slots, at least one each, in proportion to ``weights``, that sum
-    to ``period``. The largest remainders are rounded up."""
-    free, total = period - len(weights), sum(weights)
-    exact = [free * w / total for w in weights]
-    shares = [int(x) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])[:free - sum(shares)]:
-        shares[i] += 1
-    return [1 + s for s in shares]
-
-
-def one_period(shares: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks in one period, earliest deadline first."""
-    period = sum(shares)
-    released: list[list[tuple[int, int]]] = [[] for _ in range(period)]
-    for i, share in enumerate(shares):
-        for j in range(share):
-            released[j * period // share].append((-(-(j + 1) * period // share), i))
-    slots: list[list[int]] = [[] for _ in shares]
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for block in released[slot]:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def phases(blocks: list[int], weights: list[float]) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """The whole schedule in short: rows (source, first block, end block, first slot, slots
-    in a period, those of the source's blocks).
-
-    A phase ends with the last block of some source; the others go on with their weights
-    in the same proportions. Sources of weight zero follow when all others are done, in
-    proportion to their sizes.
+def served(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The source that each slot serves, until all ``blocks`` are done.
+
+    Sources of weight zero follow when all others are done, in proportion to their sizes.
+    Memory is bounded by the number of sources.
+    """
+    weighted = [i for i, w in enumerate(weights) if w > 0]
+    yield from _by_deadline(weighted, blocks, weights)
+    yield from _by_deadline([i for i, w in enumerate(weights) if not w > 0], blocks, blocks)
+
+
+def _by_deadline(sources: list[int], blocks: list[int], weights: list[float]) -> Iterator[int]:
+    sources = [i for i in sources if blocks[i]]
+    # The weights as whole numbers, which keep the windows exact over any number of slots.
+    exact = {i: Fraction(weights[i]) for i in sources}
+    whole = math.lcm(*(w.denominator for w in exact.values()))
+    unit = {i: int(w * whole) for i, w in exact.items()}
+    # After a time of n / unit a source with n blocks is used up, and the others go on faster.
+    leaving = sorted(sources, key=lambda i: blocks[i] / unit[i])
+    ends = [blocks[i] / unit[i] for i in leaving]
+    gone = [0, *accumulate(blocks[i] for i in leaving)]
+    left = [sum(unit.values()) - u for u in accumulate((unit[i] for i in leaving), initial=0)]
+
+    def ideal(i: int, n: int) -> int:
+        """The slot, times ``unit[i]``, at which the ideal has served ``n`` blocks of a source."""
+        k = bisect_right(ends, n / unit[i])
+        return gone[k] * unit[i] + left[k] * n
+
+    def window(i: int, n: int) -> tuple[int, int, int, int]:
+        return ideal(i, n) // unit[i], -(-ideal(i, n + 1) // unit[i]), i, n
+
+    waiting = [window(i, 0) for i in sources]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int]] = []
+    for slot in range(sum(blocks[i] for i in sources)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, i, n = heapq.heappop(ready)
+        yield i
+        if n + 1 < blocks[i]:
+            heapq.heappush(waiting, window(i, n + 1))
+
+
+def schedule(docs: DataFrame, names: list[str | None], blocks: list[int], weights: list[float]) -> DataFrame:
+    """``__name``, ``__run`` and ``__turns``: the slots of each ``RUN`` blocks of a source.
+
+    One task makes it, as each slot depends on those before; its work is a step for each block.
     """
-    done, start, rows = [0] * len(blocks), 0, []
-    while active := [i for i, n in enumerate(blocks) if done[i] < n]:
-        weighted = [i for i in active if weights[i] > 0]
-        active = weighted or active
-        shares = whole_shares([weights[i] if weighted else blocks[i] for i in active],
-                              max(PERIOD, 2 * len(active)))
-        period, slots = sum(shares), one_period(shares)
-        left = [blocks[i] - done[i] for i in active]
-        length = min((n - 1) // len(s) * period + s[(n - 1) % len(s)] + 1 for n, s in zip(left, slots))
-        for i, own in zip(active, slots):
-            served = length // period * len(own) + sum(slot < length % period for slot in own)
-            rows.append((i, done[i], done[i] + served, start, period, own))
-            done[i] += served
-        start += length
-    return rows
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            runs, turns = [0] * len(names), [[] for _ in names]
+            for slot, i in enumerate(served(blocks, weights)):
+                turns[i].append(slot)
+                if len(turns[i]) == RUN:
+                    yield batch([(names[i], runs[i], turns[i])])
+                    runs[i], turns[i] = runs[i] + 1, []
+            yield batch([row for row in zip(names, runs, turns) if row[2]])
+
+    def batch(some: list[tuple[str | None, int, list[int]]]) -> pa.RecordBatch:
+        kinds = (pa.string(), pa.int64(), pa.list_(pa.int64()))
+        return pa.record_batch([pa.array([row[i] for row in some], kind) for i, kind in enumerate(kinds)],
+                               ["__name", "__run", "__turns"])
+
+    return docs.sparkSession.range(0, 1, 1, 1).mapInArrow(rows, "__name string, __run long, __turns array<long>")
 
 
 def mix(
@@ -90,8 +113,8 @@ def mix(
     not named there, or a null one if it isn't, has weight zero and comes last. Every row is
     kept once: a source that is used up leaves, and the others keep their proportions.
 
-    Only a count for each source reaches the driver. The schedule that comes back is bounded
-    by the number of sources, not by the data. Within a source the order is a hash of the id.
+    Only a count for each source reaches the driver. Within a source the order is a hash of
+    the id.
     """
     named = docs.withColumn("__source", F.col(source_col).cast("string"))
     sizes = {r["__source"]: r["count"] for r in named.groupBy("__source").count().collect()}
@@ -99,21 +122,15 @@ def mix(
     share = {None if k is None else str(k): v for k, v in weights.items()} if weights is not None else {
         s: n ** 0.5 for s, n in sizes.items()
     }
-    plan = phases([-(-sizes[s] // block_rows) for s in names], [share.get(s, 0) for s in names])
-    schedule = docs.sparkSession.createDataFrame(
-        [(names[i], *rest) for i, *rest in plan],
-        "__name string, __first long, __end long, __begin long, __period int, __turns array<int>",
+    blocks = [-(-sizes[s] // block_rows) for s in names]
+    turns = schedule(docs, names, blocks, [share.get(s, 0) for s in names]).hint(
+        "broadcast" if sum(blocks) <= BROADCAST_SLOTS else "merge"
     )
-    if sum(len(own) for *_, own in plan) <= BROADCAST_SLOTS:
-        schedule = F.broadcast(schedule)
     block = F.floor(F.col("__nth") / block_rows)
-    since = F.col("__block") - F.col("__first")
-    slot = (F.col("__begin") + F.floor(since / F.size("__turns")) * F.col("__period")
-            + F.get("__turns", (since % F.size("__turns")).cast("int")))
+    slot = F.get("__turns", (F.col("__block") % RUN).cast("int"))
     return (
         number_within(named, "__source", [id_col], "__nth").withColumn("__block", block)
-        .join(schedule, F.col("__source").eqNullSafe(F.col("__name"))
-              & (F.col("__block") >= F.col("__first")) & (F.col("__block") < F.col("__end")))
+        .join(turns, F.col("__source").eqNullSafe(F.col("__name")) & (F.floor(F.col("__block") / RUN) == F.col("__run")))
         .select(*[f"`{c}`" for c in docs.columns], slot.alias(slot_col),
                 (slot * block_rows + F.col("__nth") % block_rows).alias(place_col))
     )

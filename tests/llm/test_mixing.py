@@ -7,21 +7,45 @@ import pytest
 from tallyho.llm import mixing
 
 
+def strays(blocks, weights, slots):
+    """How far any source gets from its share of the slots given, in blocks."""
+    total, done, most = sum(weights), [0] * len(weights), 0
+    for slot, i in zip(range(slots), mixing.served(blocks, weights)):
+        # The distance is greatest just before and just after a source is served.
+        most = max(most, abs(done[i] - weights[i] / total * slot))
+        done[i] += 1
+        most = max(most, abs(done[i] - weights[i] / total * (slot + 1)))
+    return max(most, *(abs(n - w / total * slots) for n, w in zip(done, weights)))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_no_source_strays_by_a_block(seed):
     rng = random.Random(seed)
-    shares = mixing.whole_shares([rng.random() ** 3 for _ in range(rng.randrange(1, 30))], 1000)
-    assert sum(shares) == 1000 and min(shares) >= 1
-    slots = mixing.one_period(shares)
-    assert sorted(s for own in slots for s in own) == list(range(1000))
-    for share, own in zip(shares, slots):
-        served = [0] * 1000
-        for slot in own:
-            served[slot] = 1
-        total = 0
-        for t, one in enumerate(served, 1):
-            total += one
-            assert abs(total - share * t / 1000) < 1
+    weights = [rng.random() ** 3 for _ in range(rng.randrange(1, 30))]
+    assert strays([10 ** 6] * len(weights), weights, 50_000) < 1
+
+
+def test_long_mixtures_and_thousands_of_sources_keep_their_weights():
+    assert strays([10 ** 7] * 20, [0.5 ** 0.5] + [0.04 ** 0.5] * 19, 200_000) < 1
+    assert strays([10 ** 6] * 3001, [3000.0] + [1.0] * 3000, 50_000) < 1
+
+
+def test_sources_that_end_leave_the_others_in_proportion():
+    rng = random.Random(8)
+    blocks, weights = [rng.randrange(1, 100) for _ in range(50)], [rng.random() for _ in range(50)]
+    order = list(mixing.served(blocks, weights))
+    assert [order.count(i) for i in range(50)] == blocks
+    done, time = [0] * 50, 0.0
+    for i in order:
+        done[i] += 1
+        slot = sum(done)
+        while True:  # the time at which the ideal has served as many blocks
+            left = [w for n, w in zip(blocks, weights) if w * time < n]
+            short = slot - sum(min(w * time, n) for n, w in zip(blocks, weights))
+            if short < 1e-9 or not left:
+                break
+            time += short / sum(left)
+        assert all(abs(d - min(w * time, n)) < 1 + 1e-6 for d, n, w in zip(done, blocks, weights))
 
 
 def test_every_row_gets_a_place_of_its_own(spark):

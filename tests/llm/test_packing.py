@@ -1,5 +1,6 @@
 """Pieces are powers of two, cover each document's tokens once and are exact."""
 
+import json
 import random
 
 import numpy as np
@@ -18,7 +19,6 @@ def test_pieces_join_to_the_ids_of_the_whole_text(spark):
         "*", "'clash' as start", "0 as ids"
     )
     reference = Tokenizer.from_file(tokenizer_file())
-    reference.encode_special_tokens = True
     pieces = packing.pack(docs, tokenizer_file(), longest=64).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)
     for doc, text in enumerate(TEXTS):
@@ -32,7 +32,6 @@ def test_pieces_join_to_the_ids_of_the_whole_text(spark):
 
 def test_fast_ids_equal_those_of_the_tokenizer():
     fast, reference = encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
-    reference.encode_special_tokens = True
     rng = random.Random(3)
     for _ in range(300):
         text = "".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(0x2000), rng.randrange(0x1F300, 0x1F700)]))
@@ -40,6 +39,20 @@ def test_fast_ids_equal_those_of_the_tokenizer():
         assert fast(text) == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_in_a_text_get_their_own_ids(tmp_path):
+    # Made up for the test: texts that hold the string of the tokenizer's added token.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n y", "<|endoftext|", "<|ENDOFTEXT|>"]
+    reference = Tokenizer.from_file(tokenizer_file())
+    definition = json.loads(reference.to_str())
+    definition["added_tokens"][0]["rstrip"] = True
+    other = tmp_path / "other.json"
+    other.write_text(json.dumps(definition))
+    for path in (tokenizer_file(), str(other)):
+        plain = Tokenizer.from_file(path)
+        assert [list(encoder(path)(t)) for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(encoder(tokenizer_file())(texts[0])) == 4
+
+
 def test_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file(), longest=100)

@@ -4,8 +4,9 @@ A line's spread is the number of distinct sites it occurs on. It is counted by a
 HyperLogLog sketch for each line hash, which merges across tasks; only lines whose
 estimate lies near the threshold are counted exactly. All steps are DataFrame functions.
 
-Lines are also shared where whole documents are copies of each other. Those keep their
-place among the same number of lines, which tells them from boilerplate.
+Lines are also shared where whole documents are copies of each other. In copies each line
+has the same lines before and after it. On pages made from one template, the lines next to
+the body do not: what stands on one side of them differs from page to page.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ SKETCH_BITS = 12
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 #: Tasks that share the occurrences of one line in a join.
 SPREAD = 8
+#: Stands for a document's start or end among the neighbours of a line.
+EDGE = 0
 
 
 def _lines(text: Column) -> Column:
@@ -44,14 +47,25 @@ def _without(lines: Column, gone: Column) -> Column:
 
 
 def line_keys(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
-    """``id``, ``site``, ``lines`` (how many the document has), ``at`` (from 0) and ``key`` of
-    each line of each document that isn't blank, stored once for the steps that need them."""
-    return docs.select(
-        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
-        F.transform(_lines(F.col(text_col)), _key).alias("keys"),
-    ).select("id", "site", F.size("keys").alias("lines"), F.posexplode("keys").alias("at", "key")).where(
-        "key is not null"
-    ).checkpoint()
+    """``id``, ``site``, ``at`` (from 0), ``key``, ``before`` and ``after`` of each line of each
+    document that isn't blank, stored once for the steps that need them. The last two are short
+    hashes of the lines next to it, blank ones aside, and ``EDGE`` at the document's ends."""
+    placed = F.filter(
+        F.transform(F.transform(_lines(F.col(text_col)), _key), lambda key, at: F.struct(at.alias("at"), key.alias("key"))),
+        lambda line: line["key"].isNotNull(),
+    )
+    short = F.transform("placed", lambda line: F.hash(line["key"]))
+    edge = F.array(F.lit(EDGE))
+    return (
+        docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), placed.alias("placed"))
+        .where(F.size("placed") > 0).withColumn("short", short)
+        .select("id", "site", F.explode(F.arrays_zip(
+            F.col("placed"), F.concat(edge, "short").alias("before"),
+            F.concat(F.slice("short", 2, F.size("short")), edge).alias("after"),
+        )).alias("line"))
+        .where("line.placed is not null")
+        .select("id", "site", "line.placed.at", "line.placed.key", "line.before", "line.after").checkpoint()
+    )
 
 
 def occurrences(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -86,10 +100,17 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def marked_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """``key`` and ``copied`` of the ``shared`` lines: whether more than half of a line's
-    occurrences have the same place among as many ``lines``, as in copies of one document."""
-    places = occurrences(lines, shared).groupBy("key", "lines", "at").count()
-    return places.groupBy("key").agg((2 * F.max("count") > F.sum("count")).alias("copied"))
+    """The ``shared`` lines' ``key``, with the neighbours that more than half of a line's
+    occurrences have, ``usual_before`` and ``usual_after``, or null."""
+    sides = occurrences(lines, shared).select("key", F.posexplode(F.array("before", "after")).alias("side", "near"))
+    most = (
+        sides.groupBy("key", "side", "near").count().groupBy("key", "side")
+        .agg(F.max_by("near", "count").alias("near"), (2 * F.max("count") > F.sum("count")).alias("usual"))
+    )
+    return most.groupBy("key").agg(
+        *[F.max(F.when((F.col("side") == i) & F.col("usual"), F.col("near"))).alias(f"usual_{name}")
+          for i, name in enumerate(("before", "after"))]
+    )
 
 
 def remove_shared_lines(
@@ -103,29 +124,39 @@ def remove_shared_lines(
 ) -> DataFrame:
     """``docs`` without the lines that occur on ``min_sites`` distinct sites or more.
 
-    Where copied lines make up more than the share ``most`` of a document's characters, it
-    is a copy of a document that many sites carry. It keeps them, for near-duplicate removal
-    to drop it or keep it whole, and loses its other shared lines. A document that would lose
+    Lines that mostly have the same line before and the same line after them are copied. Where
+    those that stand next to such a neighbour make up more than the share ``most`` of a
+    document's characters, it is a copy of a document that many sites carry. It keeps its copied
+    lines, for near-duplicate removal to drop it or keep it whole, and loses its other shared
+    lines. Pages of a template lose them all: one of their lines borders on a body that differs
+    from page to page. A document that would lose
     all its text keeps it for the same reason. Lines compare without surrounding white space;
     blank lines stay. Null texts stay null, and repeated rows are all kept. With
     ``count_col``, a column of that name holds the number of lines removed.
     """
     keys = line_keys(docs, id_col, site_col, text_col)
     shared = marked_copies(keys, shared_lines(keys, min_sites))
+    before, after = F.col("usual_before"), F.col("usual_after")
+    line_before, line_after = (F.coalesce(side != EDGE, F.lit(False)) for side in (before, after))
+    copied = before.isNotNull() & after.isNotNull() & (line_before | line_after)
+    frame = (before.isNull() & line_after) | (after.isNull() & line_before)
+    in_place = copied & ((line_before & (F.col("before") == before)) | (line_after & (F.col("after") == after)))
     found = (
-        occurrences(keys.select("id", "at", "key"), shared).groupBy(F.col("id").alias("__id"))
-        .agg(F.sort_array(F.collect_set(F.struct("at", "key", "copied"))).alias("__shared"))
+        occurrences(keys.drop("site"), shared)
+        .select("id", "at", "key", copied.alias("copied"), in_place.alias("joined"), frame.alias("frame"))
+        .groupBy(F.col("id").alias("__id"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "key", "copied", "joined", "frame"))).alias("__shared"))
     )
     # Rows that share an id see each other's places; a line's own key tells whose it is.
     own = F.filter("__shared", lambda line: _key(F.get("__lines", line["at"])) == line["key"])
-    copied = F.aggregate(
-        "__own", F.lit(0), lambda n, line: n + F.when(line["copied"], F.length(F.get("__lines", line["at"]))).otherwise(0)
+    length = F.aggregate(
+        "__own", F.lit(0), lambda n, line: n + F.when(line["joined"], F.length(F.get("__lines", line["at"]))).otherwise(0)
     )
     joined = (
         docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
         .withColumn("__lines", F.when(F.col("__shared").isNotNull(), _lines(F.col(text_col))))
         .withColumn("__own", own)
-        .withColumn("__copy", copied > most * F.length(text_col))
+        .withColumn("__copy", (length > most * F.length(text_col)) & ~F.exists("__own", lambda line: line["frame"]))
         .withColumn("__cut", F.when(F.col("__copy"), F.filter("__own", lambda line: ~line["copied"])).otherwise(F.col("__own")))
         .withColumn("__gone", F.transform("__cut", lambda line: line["at"]))
         .withColumn("__new", F.array_join(_without(F.col("__lines"), F.col("__gone")), "\n"))

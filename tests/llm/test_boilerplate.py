@@ -48,6 +48,18 @@ def test_short_documents_lose_notices_and_copies_stay_whole(spark):
     assert found == {i: t.replace(f"\n{NOTICE}", "").replace(f"{NOTICE}\n", "") for i, t, _ in rows}
 
 
+def test_template_pages_keep_only_their_bodies(spark):
+    # Made up for the test: long navigation and footer around one short line that differs.
+    top, end = ([f"{part} {n} of every page, the same on all sites" for n in range(5)] for part in ("Menu", "Footer"))
+    rows = [(i, "\n".join([*top, f"body {i}", *end]), f"s{i % 20}") for i in range(60)]
+    # The notice closes many copies of a story, and short documents elsewhere.
+    story = "\n".join([*(f"Line {n} of a story that many sites carry." for n in range(6)), NOTICE])
+    rows += [(100 + i, story, f"s{i}") for i in range(30)] + [(200 + i, f"own {i}\n{NOTICE}", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs).collect()}
+    assert found == {i: f"body {i}" if i < 100 else story if i < 200 else f"own {i - 200}" for i, _, _ in rows}
+
+
 def test_spread_counts_distinct_sites_exactly_at_the_threshold(spark):
     rng = random.Random(2)
     sites = defaultdict(set)

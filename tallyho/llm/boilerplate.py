@@ -125,8 +125,8 @@ def remove_shared_lines(
     """``docs`` without the lines that occur on ``min_sites`` distinct sites or more.
 
     Lines that mostly have the same line before and the same line after them are copied. Where
-    those that stand next to such a neighbour make up more than the share ``most`` of a
-    document's characters, it is a copy of a document that many sites carry. It keeps its copied
+    they make up more than the share ``most`` of a document's characters, and one of them stands
+    next to its usual neighbour, it is a copy of a document that many sites carry. It keeps its copied
     lines, for near-duplicate removal to drop it or keep it whole, and loses its other shared
     lines. Pages of a template lose them all: one of their lines borders on a body that differs
     from page to page. A document that would lose
@@ -150,13 +150,14 @@ def remove_shared_lines(
     # Rows that share an id see each other's places; a line's own key tells whose it is.
     own = F.filter("__shared", lambda line: _key(F.get("__lines", line["at"])) == line["key"])
     length = F.aggregate(
-        "__own", F.lit(0), lambda n, line: n + F.when(line["joined"], F.length(F.get("__lines", line["at"]))).otherwise(0)
+        "__own", F.lit(0), lambda n, line: n + F.when(line["copied"], F.length(F.get("__lines", line["at"]))).otherwise(0)
     )
     joined = (
         docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")), "left")
         .withColumn("__lines", F.when(F.col("__shared").isNotNull(), _lines(F.col(text_col))))
         .withColumn("__own", own)
-        .withColumn("__copy", (length > most * F.length(text_col)) & ~F.exists("__own", lambda line: line["frame"]))
+        .withColumn("__copy", (length > most * F.length(text_col)) & F.exists("__own", lambda line: line["joined"])
+                    & ~F.exists("__own", lambda line: line["frame"]))
         .withColumn("__cut", F.when(F.col("__copy"), F.filter("__own", lambda line: ~line["copied"])).otherwise(F.col("__own")))
         .withColumn("__gone", F.transform("__cut", lambda line: line["at"]))
         .withColumn("__new", F.array_join(_without(F.col("__lines"), F.col("__gone")), "\n"))

@@ -169,3 +169,32 @@ def late_ballot_counts(ballots: DataFrame, late_after_hours: float = 24.0) -> Da
         .agg(_count("ballots"), F.count_if(late).alias("late_ballots"))
         .withColumn("late_share", F.col("late_ballots") / F.col("ballots"))
     )
+
+
+def running_totals(ballots: DataFrame) -> DataFrame:
+    """``(year, hour_start, party_id, votes_so_far, leading)``: how each party's total
+    grew, for every whole UTC hour in which ballots of the year reached the tally and
+    every party that has any in that year. ``leading`` marks the party or parties with
+    the highest total so far. Spoiled ballots don't count.
+
+    Ballots are summed per hour first. The totals run over these sums, whose number
+    depends on the hours and parties, not on the ballots."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    hourly = (
+        ballots.where("party_id is not null")
+        .groupBy("year", hour.alias("hour_start"), "party_id").agg(_count("votes"))
+    )
+    so_far = Window.partitionBy("year", "party_id").orderBy("hour_start")
+    grid = (
+        hourly.withColumn("parties", F.collect_set("party_id").over(Window.partitionBy("year")))
+        .groupBy("year", "hour_start")
+        .agg(F.first("parties").alias("parties"),
+             F.map_from_entries(F.collect_list(F.struct("party_id", "votes"))).alias("votes"))
+        .select("year", "hour_start", "votes", F.explode("parties").alias("party_id"))
+    )
+    totals = grid.select(
+        "year", "hour_start", "party_id",
+        F.sum(F.coalesce(F.col("votes")[F.col("party_id")], F.lit(0))).over(so_far).alias("votes_so_far"),
+    )
+    most = F.max("votes_so_far").over(Window.partitionBy("year", "hour_start"))
+    return totals.withColumn("leading", F.col("votes_so_far") == most)

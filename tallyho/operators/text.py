@@ -59,6 +59,23 @@ def word_count_by_group(df: DataFrame, group_col: str, text_col: str = "text") -
     )
 
 
+def word_weights_by_group(df: DataFrame, group_col: str, text_col: str = "text") -> DataFrame:
+    """``(group_col, word, n, groups, weight)``: how characteristic a token is of a
+    group: its count there times the natural logarithm of all groups with tokens over
+    the ``groups`` that use it. A token found in every group weighs 0.
+
+    The lines are read and counted once. Both the groups of a word and the number of
+    all groups are taken from these counts; they ask for ``n > 0`` and a word, which always
+    hold, so that Spark sees the same plan needed each time and reuses the counts. A very
+    common word has a row in every group, which the join may spread over tasks."""
+    counts = word_count_by_group(df, group_col, text_col).where("word is not null")
+    used = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("groups"))
+    total = counts.where("n > 0").select(F.count_distinct(group_col)).scalar()
+    return counts.join(used, "word").select(
+        group_col, "word", "n", "groups", (F.col("n") * F.ln(total / F.col("groups"))).alias("weight")
+    )
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """``(rank, word, n)``: the ``k`` most frequent words of a ``(word, n)``
     table, by count descending then word bytes ascending. Spark keeps a k-row

@@ -52,6 +52,12 @@ def word_count_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_count_by_group(_lines(spark, data_dir), "book_id")
 
 
+def book_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(book_id, word, n, books, weight)``: how characteristic each word is of each book: its
+    count there, weighed by how few books use it."""
+    return ops.word_weights_by_group(_lines(spark, data_dir), "book_id").withColumnRenamed("groups", "books")
+
+
 def corpus_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of corpus totals: lines, tokens, distinct words, palindromes."""
     return ops.corpus_token_stats(_lines(spark, data_dir))
@@ -121,6 +127,13 @@ FROM (SELECT book_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word
 GROUP BY book_id, word
 """
 
+BOOK_WORD_WEIGHTS_SQL = r"""
+WITH counts AS (""" + WORD_COUNT_BY_BOOK_SQL + r""")
+SELECT book_id, word, n, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS books,
+       n * ln((SELECT CAST(count(DISTINCT book_id) AS DOUBLE) FROM counts) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
 CORPUS_TOKEN_STATS_SQL = r"""
 WITH wc AS (""" + WORD_COUNT_SQL + r"""),
 flagged AS (

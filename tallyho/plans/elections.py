@@ -174,6 +174,11 @@ def transition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.transition_shares(_ballots(spark, data_dir), BEFORE, AFTER)
 
 
+def tally_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's running total, hour by hour as ballots reached the tally, and who led."""
+    return tallies.running_totals(read_table(spark, data_dir, "ballots"))
+
+
 def late_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots per year and county that reached the tally more than a day after casting."""
     return tallies.late_ballot_counts(_ballots(spark, data_dir), late_after_hours=24.0)
@@ -482,3 +487,20 @@ SELECT year, county_id, CAST(count(*) AS BIGINT) AS ballots,
 FROM ballots
 GROUP BY year, county_id
 """
+
+TALLY_TIMELINE_SQL = """
+WITH hourly AS (
+  SELECT year, to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, party_id, count(*) AS votes
+  FROM ballots WHERE party_id IS NOT NULL GROUP BY ALL
+),
+grid AS (
+  SELECT h.year, h.hour_start, p.party_id FROM (SELECT DISTINCT year, hour_start FROM hourly) h
+  JOIN (SELECT DISTINCT year, party_id FROM hourly) p ON h.year = p.year
+),
+totals AS (
+  SELECT year, hour_start, party_id, CAST(sum(coalesce(votes, 0)) OVER (
+    PARTITION BY year, party_id ORDER BY hour_start) AS BIGINT) AS votes_so_far
+  FROM grid LEFT JOIN hourly USING (year, hour_start, party_id)
+)
+SELECT *, votes_so_far = max(votes_so_far) OVER (PARTITION BY year, hour_start) AS leading FROM totals
+"""

@@ -91,3 +91,65 @@ def ballot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "ballot-load")
     paths = jobs.load_ballots_job(read_table(spark, data_dir, "ballot_lines"), out)
     return spark.read.parquet(paths["ballots"])
+
+
+def word_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word, next_word, n)`` as written by the word-pair job over ``text_lines``: how often
+    a word is directly followed by another one in the same book."""
+    out = fresh_path(spark, "word-pair-job")
+    return spark.read.parquet(jobs.count_word_pairs_job(read_table(spark, data_dir, "text_lines"), out))
+
+
+def word_index_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word, line_id, book_id, positions)``: every entry of the index that the indexing job
+    wrote over ``text_lines``."""
+    out = fresh_path(spark, "word-index-job")
+    jobs.index_words_job(read_table(spark, data_dir, "text_lines"), out)
+    return spark.read.parquet(out).drop("bucket")
+
+
+def certified_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(year, level, district, county_id, party_id, votes, share)`` as written by the
+    certification job: one vote per voter, doubtful voters set aside."""
+    tables = [read_table(spark, data_dir, name) for name in ("ballots", "counties", "parties")]
+    return spark.read.parquet(jobs.certified_results_job(*tables, fresh_path(spark, "certified-results-job"))["results"])
+
+
+WORD_PAIR_SQL = r"""
+WITH lines AS (
+  SELECT book_id, line_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS words FROM text_lines
+),
+places AS (SELECT book_id, line_id, words, unnest(range(1, len(words) + 1)) AS pos FROM lines),
+pairs AS (
+  SELECT words[pos] AS word, lead(words[pos]) OVER (PARTITION BY book_id ORDER BY line_id, pos) AS next_word
+  FROM places
+)
+SELECT word, next_word, CAST(count(*) AS BIGINT) AS n FROM pairs WHERE next_word IS NOT NULL GROUP BY ALL
+"""
+
+WORD_INDEX_SQL = r"""
+WITH lines AS (
+  SELECT book_id, line_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS words FROM text_lines
+),
+places AS (SELECT book_id, line_id, words, unnest(range(1, len(words) + 1)) AS pos FROM lines)
+SELECT words[pos] AS word, line_id, book_id, list(CAST(pos AS INTEGER) ORDER BY pos) AS positions
+FROM places GROUP BY ALL
+"""
+
+CERTIFIED_RESULTS_SQL = """
+WITH voters AS (
+  SELECT voter_id, year, min(county_id) AS county_id, min(party_id) AS party_id FROM ballots
+  GROUP BY voter_id, year HAVING count(DISTINCT county_id) = 1 AND count(DISTINCT party_id) = 1
+),
+votes AS (
+  SELECT v.year, c.district, v.county_id, v.party_id
+  FROM voters v JOIN counties c USING (county_id) JOIN parties p USING (party_id)
+),
+summed AS (
+  SELECT year, 'county' AS level, district, county_id, party_id, count(*) AS votes FROM votes GROUP BY ALL
+  UNION ALL SELECT year, 'district', district, NULL, party_id, count(*) FROM votes GROUP BY ALL
+  UNION ALL SELECT year, 'country', NULL, NULL, party_id, count(*) FROM votes GROUP BY ALL
+)
+SELECT *, CAST(votes AS DOUBLE) / CAST(sum(votes) OVER (PARTITION BY year, level, district, county_id) AS DOUBLE) AS share
+FROM summed
+"""

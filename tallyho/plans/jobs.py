@@ -16,10 +16,10 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import snapshots, tallies
+from tallyho.operators import certification, snapshots, tallies, word_order
 from tallyho.operators import text as text_ops
 from tallyho.sources.ballot_files import BALLOT_COLUMNS, check_ballot_lines, parse_ballot_lines
 from tallyho.sources.files import commit_output, path_exists
@@ -36,6 +36,60 @@ def count_palindromes_job(lines: DataFrame, output_path: str, text_col: str = "t
     return write_key_value(text_ops.palindrome_count(lines, text_col), output_path, ["word"], "n")
 
 
+def count_word_pairs_job(
+    lines: DataFrame, output_path: str, book_col: str = "book_id", line_col: str = "line_id", text_col: str = "text",
+) -> str:
+    """Count how often each word is directly followed by each other one, across the line
+    breaks of a book, and write a table of ``word``, ``next_word`` and ``n``."""
+    pairs = word_order.word_pair_counts(lines, book_col, line_col, text_col)
+    return commit_output(lines.sparkSession, output_path, lambda t: pairs.write.parquet(t))
+
+
+def index_words_job(
+    lines: DataFrame, output_path: str, keep: tuple[str, ...] = ("book_id",), line_col: str = "line_id",
+    text_col: str = "text", buckets: int = 64,
+) -> str:
+    """Write an index of every line and position where a word occurs, one folder per
+    ``bucket`` of words, for ``find_words`` to read. More ``buckets`` make a search read less;
+    a bucket should hold at least one file of full size."""
+    index = word_order.word_index(lines, line_col, keep, text_col, buckets)
+    return commit_output(lines.sparkSession, output_path, lambda t: index.write.partitionBy("bucket").parquet(t))
+
+
+def find_words(spark: SparkSession, index_path: str, words: list[str], buckets: int = 64) -> DataFrame:
+    """The entries of some words in an index that ``index_words_job`` wrote with as many
+    ``buckets``. Only these words' folders are opened, and in them only the row groups whose
+    range of words holds one of them."""
+    wanted = {w: word_order.bucket_of(F.lit(w), buckets) for w in words}
+    index = spark.read.parquet(index_path)
+    chosen = F.lit(False)
+    for word, bucket in wanted.items():
+        chosen = chosen | ((F.col("bucket") == bucket) & (F.col("word") == F.lit(word)))
+    return index.where(chosen).drop("bucket")
+
+
+def certified_results_job(
+    ballots: DataFrame, counties: DataFrame, parties: DataFrame, output_root: str,
+) -> dict[str, str]:
+    """Count one vote per voter and year and write ``results`` per county, district and
+    country, and ``set_aside``, the voters whose vote doesn't stand, with year and reason.
+
+    Both tables are committed together. The ballots are read and grouped by voter once: the
+    checked voters are kept on the executors' disks meanwhile, and a lost part is made again."""
+    voters = certification.checked_voters(ballots, counties, parties).persist(StorageLevel.DISK_ONLY)
+    standing = voters.where("reason is null")
+
+    def write(target: str) -> None:
+        voters.where("reason is not null").select("voter_id", "year", "reason").write.parquet(f"{target}/set_aside")
+        certification.results_by_area(standing, counties).write.parquet(f"{target}/results")
+
+    try:
+        commit_output(ballots.sparkSession, output_root, write)
+    finally:
+        voters.unpersist()
+    return {"results": f"{output_root}/results", "set_aside": f"{output_root}/set_aside"}
+
+
 @contextmanager
 def _parsed_ballots(
     lines: DataFrame, line_col: str, on_malformed: str, quarantine_path: str | None,

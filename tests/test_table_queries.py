@@ -15,6 +15,7 @@ CASES = {
     "palindrome_count": (corpus.palindrome_count, corpus.PALINDROME_COUNT_SQL),
     "word_count_top_k": (corpus.word_count_top_k, corpus.WORD_COUNT_TOP_K_SQL),
     "word_count_by_book": (corpus.word_count_by_book, corpus.WORD_COUNT_BY_BOOK_SQL),
+    "book_word_weights": (corpus.book_word_weights, corpus.BOOK_WORD_WEIGHTS_SQL),
     "corpus_token_stats": (corpus.corpus_token_stats, corpus.CORPUS_TOKEN_STATS_SQL),
     "documents_word_count": (corpus.documents_word_count, corpus.DOCUMENTS_WORD_COUNT_SQL),
     "approx_top_words": (corpus.approx_top_words, corpus.APPROX_TOP_WORDS_SQL),
@@ -52,6 +53,7 @@ CASES = {
                               elections.COUNTY_SWING_OUTLIERS_SQL),
     "transition_shares": (elections.transition_shares, elections.TRANSITION_SHARES_SQL),
     "late_ballot_counts": (elections.late_ballot_counts, elections.LATE_BALLOT_COUNTS_SQL),
+    "tally_timeline": (elections.tally_timeline, elections.TALLY_TIMELINE_SQL),
     "party_share_by_county": (elections.party_share_by_county, elections.PARTY_SHARE_BY_COUNTY_SQL),
     "share_swing": (elections.share_swing, elections.SHARE_SWING_SQL),
     "county_leaders_by_year": (elections.county_leaders_by_year,
@@ -73,6 +75,9 @@ CASES = {
     "swing_files": (file_jobs.swing_files, results.SWING_FROM_LINES_SQL),
     "party_change_files": (file_jobs.party_change_files, results.SWITCHERS_FROM_LINES_SQL),
     "ballot_load": (file_jobs.ballot_load, results.BALLOT_LOAD_SQL),
+    "word_pair_table": (file_jobs.word_pair_table, file_jobs.WORD_PAIR_SQL),
+    "word_index_table": (file_jobs.word_index_table, file_jobs.WORD_INDEX_SQL),
+    "certified_results": (file_jobs.certified_results, file_jobs.CERTIFIED_RESULTS_SQL),
     "streaming_word_count": (streams.streaming_word_count, corpus.WORD_COUNT_SQL),
     "streaming_ballot_load": (streams.streaming_ballot_load, results.BALLOT_LOAD_SQL),
     "streaming_party_totals": (streams.streaming_party_totals, streams.STREAMING_PARTY_TOTALS_SQL),

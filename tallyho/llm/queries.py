@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm import (
-    boilerplate, language, language_model, mixing, near_vectors, nearest, packing, sharding, simhash,
+    boilerplate, divergence, filter_audit, language, language_model, mixing, near_vectors, nearest, packing, passages,
+    sharding, simhash,
 )
 from tallyho.llm.tokens import tokenizer_file
 from tallyho.plans.tables import read_table
@@ -83,3 +84,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     stored = read_table(spark, data_dir, "embeddings")
     return nearest.search(stored, stored.where("vec_id % 20 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language, for every order of them.
+
+    A: under 200 words. B: less than half of the words are different. C: over 3 % capitals. D: holds
+    a character of markup or code. E: the text of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    # Whole texts stay where they are read: only what is found out about them meets the labels.
+    checked = read_table(spark, data_dir, "documents").withColumn("words", words).select(
+        "doc_id", "lang", F.sha2(text, 256).alias("text"), (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * capitals > 3 * F.length(text)).alias("C"), text.rlike("[#$%&*|]").alias("D"),
+    )
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    found = filter_audit.audit_filters(
+        checked.join(labels, "doc_id", "left"), {name: F.col(name) for name in "ABCD"}, repeats="E",
+        marks={"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1},
+    )
+    return found.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("lost_good").alias("good_lost"), F.col("lost_toxic").alias("toxic_lost"), "shapley",
+    )
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur earlier, and a digest of the rest."""
+    found = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

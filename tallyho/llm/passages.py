@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one task parses together, and on average the bytes whose windows a block holds.
-CHUNK_BYTES, BLOCK_BYTES = 24 << 20, 16 << 20
+CHUNK_BYTES, BLOCK_BYTES = 12 << 20, 16 << 20
 #: Words whose hashes are remembered at a time.
 KNOWN_WORDS = 1 << 20
 #: A stretch of windows: its document, the first one's place, and how many there are.

@@ -16,36 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.llm.word_hashes import WordHashes, joined
+
 #: Bytes of text that one task parses together, and on average the bytes whose windows a block holds.
 CHUNK_BYTES, BLOCK_BYTES = 12 << 20, 16 << 20
-#: Words whose hashes are remembered at a time.
-KNOWN_WORDS = 1 << 20
 #: A stretch of windows: its document, the first one's place, and how many there are.
 STRETCH = np.dtype([("id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("windows", "<i4")])
 
 
-class WordHashes(dict):
-    """64-bit hashes of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def joined(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Hashes of two neighbouring stretches of words from the hashes of each."""
-    mixed = one * np.uint64(0x9E3779B97F4A7C15) + (two ^ (two >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0x165667B19E3779F9)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
 def over_stretches(values: np.ndarray, length: int, combine) -> np.ndarray:
     """``combine`` over each ``length`` neighbouring values, in steps that double: each combines
     two shorter stretches, the second of which starts where the first one ends."""
@@ -108,7 +89,7 @@ def parsed_chunk(rows: dict[tuple[int, int], bytes], known: WordHashes, window:
     for doc, name in enumerate(names):
         words = rows[name].split()
         if len(words) >= window:
-            hashes, route = window_hashes(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), window)
+            hashes, route = window_hashes(known.of(words), window)
             block = (route % np.uint64(blocks)).astype("<i4")
             found.append((hashes, block, np.full(len(hashes), doc, "<i4"), np.arange(len(hashes), dtype="<i4")))
     if not found:

@@ -21,6 +21,9 @@ SKETCH_BITS = 12
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 #: Tasks that share the occurrences of one line in a join.
 SPREAD = 8
+#: Where a line's usual neighbour stands at no more than this share of its occurrences, what stands
+#: there instead is taken for the body of a page. Edited copies differ in fewer places.
+SLOT = 2 / 3
 #: Stands for a document's start or end among the neighbours of a line.
 EDGE = 0
 
@@ -101,15 +104,18 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def marked_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """The ``shared`` lines' ``key``, with the neighbours that more than half of a line's
-    occurrences have, ``usual_before`` and ``usual_after``, or null."""
+    occurrences have, ``usual_before`` and ``usual_after``, or null, and whether the place may be a
+    page's body, ``slot_before`` and ``slot_after``."""
     sides = occurrences(lines, shared).select("key", F.posexplode(F.array("before", "after")).alias("side", "near"))
     most = (
         sides.groupBy("key", "side", "near").count().groupBy("key", "side")
-        .agg(F.max_by("near", "count").alias("near"), (2 * F.max("count") > F.sum("count")).alias("usual"))
+        .agg(F.max_by("near", "count").alias("near"), (F.max("count") / F.sum("count")).alias("share"))
     )
     return most.groupBy("key").agg(
-        *[F.max(F.when((F.col("side") == i) & F.col("usual"), F.col("near"))).alias(f"usual_{name}")
-          for i, name in enumerate(("before", "after"))]
+        *[F.max(F.when((F.col("side") == i) & (F.col("share") > 0.5), F.col("near"))).alias(f"usual_{name}")
+          for i, name in enumerate(("before", "after"))],
+        *[F.max((F.col("side") == i) & (F.col("share") <= SLOT)).alias(f"slot_{name}")
+          for i, name in enumerate(("before", "after"))],
     )
 
 
@@ -139,7 +145,10 @@ def remove_shared_lines(
     before, after = F.col("usual_before"), F.col("usual_after")
     line_before, line_after = (F.coalesce(side != EDGE, F.lit(False)) for side in (before, after))
     copied = before.isNotNull() & after.isNotNull() & (line_before | line_after)
-    frame = (before.isNull() & line_after) | (after.isNull() & line_before)
+    frame = (
+        (before.isNull() & line_after) | (after.isNull() & line_before)
+        | (copied & F.col("slot_before") & (F.col("before") != before)) | (copied & F.col("slot_after") & (F.col("after") != after))
+    )
     in_place = copied & ((line_before & (F.col("before") == before)) | (line_after & (F.col("after") == after)))
     found = (
         occurrences(keys.drop("site"), shared)

@@ -168,7 +168,7 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` (the inner product in double
     precision) of the ``k`` nearest vectors of ``stored`` found for each of ``queries``, itself
-    excluded by id; ties go to the smaller id.
+    excluded by id; ties go to the smaller id. A repeated row is one vector, and one query.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers take no part. All
     others must have one size. Every stored vector is indexed. The centres are fitted on at
@@ -229,8 +229,9 @@ def search(
     )
 
     def dealt(df: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
-        """Each row in a block of its own side, with every block of the other side."""
-        return df.join(cuts, "group").select(
+        """Each row in a block of its own side, with every block of the other side. There are few
+        groups, so all tasks get their sizes, and no group meets in one task before it is cut."""
+        return df.join(F.broadcast(cuts), "group").select(
             "group", F.pmod(F.xxhash64("id"), F.col(count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other), "list", "id", "vector",
         )

@@ -83,3 +83,13 @@ def pack(
         # Every piece is a sequence, so a number unique to the row identifies it.
         .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     )
+
+
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Store ``pieces`` in a folder for each ``length``, and return them as stored.
+
+    A trainer draws a batch of one length by reading one bucket: ``where("length = 512")`` opens
+    that folder only.
+    """
+    pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)

@@ -14,6 +14,7 @@ from tallyho.llm import (
 )
 from tallyho.llm.tokens import tokenizer_file
 from tallyho.plans.tables import read_table
+from tallyho.session import fresh_path
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces that documents are cut into for training, with a checksum of their ids."""
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    """The pieces that documents are cut into for training, stored in buckets of one length, with a
+    checksum of their ids."""
+    packed = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    pieces = packing.write_buckets(packed, fresh_path(spark, "pieces"))
     return pieces.select(
         "doc_id", "start", F.col("length").cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",

@@ -24,9 +24,6 @@ SEED = 42
 CHUNK = 1 << 16
 #: The low bit of every two-bit segment.
 LOW_BITS = 0x5555555555555555
-#: Groups of segments beyond the number of bits that may differ. Three more give each join
-#: key three whole groups that agree: half of all segments, or about sixteen million cells.
-SPARE_GROUPS = 3
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -66,22 +63,26 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     ).mapInArrow(hashed, "id long, text_key long, print long")
 
 
-def group_masks(max_bits: int) -> list[int]:
-    """Bit masks that select ``SPARE_GROUPS`` of the groups of segments, one for each choice."""
-    cuts = np.array_split(np.arange(32), max_bits + SPARE_GROUPS)
+def group_masks(max_bits: int, agreeing: int) -> list[int]:
+    """Bit masks that select ``agreeing`` of the groups of segments, one for each choice."""
+    cuts = np.array_split(np.arange(32), max_bits + agreeing)
     groups = [sum(3 << (2 * int(s)) for s in cut) for cut in cuts]
-    masks = [sum(chosen) for chosen in combinations(groups, SPARE_GROUPS)]
+    masks = [sum(chosen) for chosen in combinations(groups, agreeing)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
+def close_pairs(prints: DataFrame, max_bits: int, agreeing: int = 3) -> DataFrame:
     """Pairs (``print``, ``other``) of distinct fingerprints that differ in at most
     ``max_bits`` bits, the smaller first.
 
-    The 32 segments are dealt into ``max_bits`` + 3 groups. A Manhattan distance of at
-    most ``max_bits`` leaves at least three groups with equal counts, so joining on the
-    counts of each three groups, the grid cells, meets every pair. A fingerprint has a
-    bounded number of neighbours, so the pairs grow in proportion to the input.
+    The 32 segments are dealt into ``max_bits`` + ``agreeing`` groups. A Manhattan distance of at
+    most ``max_bits`` leaves at least ``agreeing`` groups with equal counts, so joining on the
+    counts of each choice of so many groups, the grid cells, meets every pair.
+
+    Unlike fingerprints also share cells by chance, and such pairs grow with the square of the input.
+    With 3 agreeing groups of 6, a key covers half of the segments and each fingerprint has 20 keys:
+    about one chance pair in 3 * 10^5 of all. Each further group makes cells smaller and keys more: 6 of 9
+    cover two thirds, with 84 keys. Take 3 up to some hundred million fingerprints, and more beyond.
     """
     low = F.lit(LOW_BITS)
     high_bit, low_bit = F.shiftrightunsigned("print", 1).bitwiseAND(low), F.col("print").bitwiseAND(low)
@@ -89,7 +90,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     counts = F.shiftleft(high_bit.bitwiseAND(low_bit), 1).bitwiseOR(high_bit.bitwiseXOR(low_bit))
     cells = prints.withColumn("counts", counts).select(
         "print", "counts",
-        F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in group_masks(max_bits)])).alias("choice", "cell"),
+        F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in group_masks(max_bits, agreeing)])).alias("choice", "cell"),
     )
     other = cells.select(*[F.col(c).alias(f"other_{c}") for c in cells.columns])
     # Counts differ by 1 or 2 in a segment: the two-bit difference is odd, or else 0 against 2.
@@ -111,6 +112,7 @@ def near_duplicates(
     max_bits: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
+    agreeing: int = 3,
 ) -> DataFrame:
     """``id``, ``text_key``, ``print`` and ``component`` of each document: documents are linked where
     their fingerprints differ in at most ``max_bits`` bits, and a component is named by the
@@ -118,13 +120,14 @@ def near_duplicates(
 
     Texts without a word, null ones included, have fingerprint zero and are linked like any
     others. A group of rows without an id has a null component. Repeated rows are returned once each. Equal fingerprints are joined as one, so
-    a large group of copies costs no more than its rows.
+    a large group of copies costs no more than its rows. ``agreeing`` sets the size of the grid's cells,
+    see ``close_pairs``; it changes the cost, not the result.
     """
     prints = fingerprints(docs, words, id_col, text_col).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("id").alias("first")).checkpoint()
     first = distinct.select(F.col("print").alias("p"), "first")
     links = (
-        close_pairs(distinct.select("print"), max_bits)
+        close_pairs(distinct.select("print"), max_bits, agreeing)
         .join(first, F.col("print") == F.col("p")).select("other", F.col("first").alias("one"))
         .join(first, F.col("other") == F.col("p")).select("one", F.col("first").alias("two"))
     )

@@ -60,6 +60,22 @@ def test_template_pages_keep_only_their_bodies(spark):
     assert found == {i: f"body {i}" if i < 100 else story if i < 200 else f"own {i - 200}" for i, _, _ in rows}
 
 
+def test_template_pages_of_which_most_have_the_same_body(spark):
+    # Made up for the test: missing pages of many sites, all alike, and pages with a text of their own.
+    top, end = ([f"{part} {n} of every page, the same on all sites" for n in range(5)] for part in ("Menu", "Footer"))
+    rows = [(i, "\n".join([*top, "Page not found" if i < 60 else f"body {i}", *end]), f"s{i % 20}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs).collect()}
+    assert found == {i: text if i < 60 else f"body {i}" for i, text, _ in rows}
+
+
+def test_very_long_texts(spark):
+    own = "\n".join(f"own line {i}" for i in range(60_000))
+    docs = spark.createDataFrame([(i, f"own {i}\n{NOTICE}", f"s{i}") for i in range(12)] + [(99, f"{own}\n{NOTICE}", "s1")],
+                                 "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in boilerplate.remove_shared_lines(docs).collect()} == {99: own} | {i: f"own {i}" for i in range(12)}
+
+
 def test_spread_counts_distinct_sites_exactly_at_the_threshold(spark):
     rng = random.Random(2)
     sites = defaultdict(set)

@@ -57,3 +57,15 @@ def test_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError):
         packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file(), longest=100)
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file()).count() == 0
+
+
+def test_a_bucket_holds_one_length_and_is_read_alone(spark, scratch):
+    docs = spark.createDataFrame([(i, "word " * i) for i in range(1, 60)], "doc_id long, text string")
+    packed = packing.pack(docs, tokenizer_file(), longest=32)
+    stored = packing.write_buckets(packed, f"{scratch}/pieces")
+    assert stored.columns == packed.columns and stored.count() == packed.count()
+    for length in (1, 2, 4, 8, 16, 32):
+        bucket = spark.read.parquet(f"{scratch}/pieces/length={length}")
+        assert {len(r.ids) for r in bucket.select("ids").collect()} == {4 * length}
+        plan = stored.where(f"length = {length}")._jdf.queryExecution().executedPlan().toString()
+        assert f"= {length})" in plan.split("PartitionFilters: [")[1].split("]")[0]

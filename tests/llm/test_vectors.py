@@ -79,3 +79,9 @@ def test_few_vectors_and_ties(spark):
     found = nearest.search(stored.where("vec_id < 100"), stored.where("vec_id in (0, 3)"), k=2).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.id, r.score) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (3, 1, 0, 0.0), (3, 2, 1, 0.0)]
     assert nearest.search(stored.limit(0), stored).count() == 0
+
+
+def test_repeated_rows_are_one_vector_and_one_query(spark):
+    stored = made_up(spark, [[1, 0], [2, 0], [0, 1]]).where("vec_id < 100")
+    found = nearest.search(stored.union(stored), stored.where("vec_id = 0").union(stored.where("vec_id = 0")), k=5).collect()
+    assert sorted((r.query_id, r.rank, r.id, r.score) for r in found) == [(0, 1, 1, 2.0), (0, 2, 2, 0.0)]

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Families of common languages by ISO 639-1 code. A language not named here is a family of
-#: its own.
+#: Families of common languages by ISO 639-1 code. Those of other languages are learned.
 FAMILIES = {
     "en": "germanic", "de": "germanic", "nl": "germanic", "sv": "germanic", "da": "germanic", "no": "germanic",
     "fr": "romance", "es": "romance", "it": "romance", "pt": "romance", "ro": "romance", "ca": "romance",
@@ -94,6 +93,30 @@ class Duels:
         return self.labels[best], float(table[best].min())
 
 
+def families_of(rows: np.ndarray, langs: np.ndarray, known: dict[str, str]) -> dict[str, str]:
+    """A family for each of the ``langs``. Languages that are not ``known`` join the one whose mean
+    features are most like theirs, until there are no more families than languages in the
+    largest one, about the square root of all. So the separators of n languages grow as n ** 1.5."""
+    names = sorted(set(langs))
+    most = max(1, int(np.ceil(np.sqrt(len(names)))))
+    groups: dict[str, list[str]] = {}
+    for lang in names:
+        groups.setdefault(known.get(lang, lang), []).append(lang)
+    means = {lang: rows[langs == lang].astype(float).mean(0) for lang in names}
+    learned = [family for family, own in groups.items() if not any(lang in known for lang in own)]
+    while learned and len(groups) > most:
+        middle = {family: np.mean([means[lang] for lang in own], axis=0) for family, own in groups.items()}
+        middle = {family: m / max(np.sqrt(m @ m), 1e-12) for family, m in middle.items()}
+        alike = [(middle[one] @ middle[two], one, two) for one in learned for two in groups
+                 if one != two and len(groups[one]) + len(groups[two]) <= 2 * most]
+        if not alike:
+            break
+        _, one, two = max(alike)
+        groups[two] += groups.pop(one)
+        learned.remove(one)
+    return {lang: family for family, own in groups.items() for lang in own}
+
+
 @dataclass
 class Model:
     families: Duels
@@ -129,7 +152,8 @@ def train(
     """Fit on about ``rows_per_language`` different texts of each language; None if no
     document has a label and a letter.
 
-    Their features, of fixed size, reach the driver in half precision, not their texts.
+    Their features, of fixed size, reach the driver in half precision, not their texts. Languages that
+    ``families`` doesn't name are put into families by their likeness.
     """
     drawn = drawn_texts(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), rows_per_language)
     if drawn is None:
@@ -148,7 +172,8 @@ def train(
         row[:] = np.frombuffer(packed.as_buffer(), "<f2")
     langs = np.array(found.column("lang").to_pylist(), dtype=object)
     del found
-    family = np.array([families.get(lang, lang) for lang in langs], dtype=object)
+    found_in = families_of(rows, langs, families)
+    family = np.array([found_in[lang] for lang in langs], dtype=object)
     return Model(Duels.fit(rows, family),
                  {f: Duels.fit(rows[family == f], langs[family == f]) for f in set(family)})
 

@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by counting collisions on one-dimensional projections.
 
-Two vectors of high cosine have similar values on almost every random projection. Sorting
-a projection brings them close, so for each query a window around its value holds its
-near-duplicates. A pair that meets in enough windows is compared exactly.
+Two vectors of high cosine have similar values on almost every random projection. A pair that
+falls into the same window, centred on one of the two, on enough projections is compared exactly.
 
-To keep the work in proportion to the input, windows are searched within cells. A cell
+A window on one projection holds a fixed share of all vectors, so windows alone would test a
+share of all pairs. Pairs are therefore only tested within cells. A cell
 holds the vectors that lie on the same sides of several cuts through sorted projections;
 several tables of cells, with cuts of their own, make a miss in all of them unlikely. The
-number of tables and the required count are both calibrated for recall.
+number of tables and the required count are both calibrated for recall. Within a cell all pairs
+are tested, so a large group of near copies costs the square of its size.
 """
 
 from __future__ import annotations

@@ -30,6 +30,25 @@ def test_long_mixtures_and_thousands_of_sources_keep_their_weights():
     assert strays([10 ** 6] * 3001, [3000.0] + [1.0] * 3000, 50_000) < 1
 
 
+@pytest.mark.parametrize("length", [37, 1000])
+def test_no_source_strays_by_two_halves_across_stretches(monkeypatch, length):
+    monkeypatch.setattr(mixing, "STRETCH", length)
+    rng = random.Random(length)
+    for n in (2, 3, 5, 20, 300):
+        for power in (0, 1, 4):
+            weights = [rng.random() ** power + 1e-6 for _ in range(n)]
+            assert strays([10 ** 6] * n, weights, 20_000) < 2
+    assert strays([10 ** 6] * 3001, [3000.0] + [1.0] * 3000, 20_000) < 2
+
+
+def test_stretches_serve_every_block_once(monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 50)
+    rng = random.Random(6)
+    blocks, weights = [rng.randrange(0, 90) for _ in range(40)], [rng.choice([0, rng.random()]) for _ in range(40)]
+    order = list(mixing.served(blocks, weights))
+    assert [order.count(i) for i in range(40)] == blocks
+
+
 def test_sources_that_end_leave_the_others_in_proportion():
     rng = random.Random(8)
     blocks, weights = [rng.randrange(1, 100) for _ in range(50)], [rng.random() for _ in range(50)]
@@ -48,7 +67,10 @@ def test_sources_that_end_leave_the_others_in_proportion():
         assert all(abs(d - min(w * time, n)) < 1 + 1e-6 for d, n, w in zip(done, blocks, weights))
 
 
-def test_every_row_gets_a_place_of_its_own(spark):
+@pytest.mark.parametrize("length", [60, 1 << 18])
+def test_every_row_gets_a_place_of_its_own(spark, monkeypatch, length):
+    monkeypatch.setattr(mixing, "STRETCH", length)
+    monkeypatch.setattr(mixing, "RUN", 16)
     sources = ["a"] * 700 + ["b"] * 200 + ["c"] * 90 + [None] * 9 + ["late"] * 11
     docs = spark.createDataFrame(list(enumerate(sources)) + [(0, "a")], "doc_id long, source string").selectExpr("*", "0 as first", "1 as name")
     rows = mixing.mix(docs, {"a": 0.5, "b": 0.3, "c": 0.2}, block_rows=4).collect()

@@ -198,4 +198,5 @@ def language_of(spark: SparkSession, model: Model | None, text: Column) -> Colum
         found = [(UNKNOWN, 0.0) if text is None else shared.value.predict(text) for text in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return predicted(F.when(has_letter(text), text))
+    # Otherwise Spark runs it once for a filter on the result and again for the result.
+    return predicted.asNondeterministic()(F.when(has_letter(text), text))

@@ -41,7 +41,9 @@ def test_missing_languages_are_filled_in(spark):
     texts = {"en": "the river and the boats of this town were there with their crew", "fr": "les bateaux de cette ville et leur rivière sont dans le port"}
     rows = [(i, f"{texts[lang]} {i}", None if i > 50 else lang, "s", 1) for i in range(60) for lang in texts]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    found = corpus_pipeline.with_a_language(spark, docs, "").collect()
+    kept = corpus_pipeline.with_a_language(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    found = kept.collect()
     assert len(found) == len(rows) and all(r.text.startswith(texts[r.lang]) for r in found)
 
 

@@ -40,6 +40,33 @@ def test_links_and_components_equal_those_of_all_pairs(spark, rows, monkeypatch)
     assert np.mean([found[i].component == expected[i] for i in range(len(rows))]) > 0.99
 
 
+def test_pairs_of_a_crowd_are_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 64)
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 128)
+    rng = np.random.default_rng(5)
+    middle = rng.standard_normal(16)
+    crowd = middle + 0.05 * rng.standard_normal((1200, 16))
+    border = middle + 0.3 * rng.standard_normal((60, 16))
+    rows = np.concatenate([rng.standard_normal((600, 16)), border, crowd]).astype("f4").astype(float)
+    compared = []
+    monkeypatch.setattr(near_vectors, "crowds", lambda *given, find=near_vectors.crowds: compared.append(find(*given)) or compared[0])
+    found = {r.id: r for r in near_vectors.near_duplicates(made_up(spark, rows)).collect()}
+    assert compared[0].count() >= 1000
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    mine = np.array([found[i].n_links for i in range(len(rows))])
+    assert (mine <= linked.sum(1)).all() and mine.sum() >= 0.999 * linked.sum()
+    assert len({found[i].component for i in range(660, len(rows))}) == 1
+
+
+def test_windows_pair_each_two_rows_once():
+    places = np.random.default_rng(2).integers(0, 9 * near_vectors.STEPS, 700)
+    pairs = [frozenset(p) for one, two in near_vectors.window_pairs(places) for p in zip(one.tolist(), two.tolist())]
+    near = np.argwhere(np.triu(np.abs(places[:, None] - places) <= near_vectors.STEPS, 1))
+    assert len(pairs) == len(set(pairs)) and set(pairs) == {frozenset(p) for p in near.tolist()}
+
+
 def test_equal_vectors_count_each_other(spark):
     found = near_vectors.near_duplicates(made_up(spark, [[1, 2, 3]] * 5 + [[-1, 0, 0], [2, 4, 6]])).collect()
     assert {r.id: (r.n_links, r.component) for r in found if r.id < 100} == {i: (5, 0) for i in (0, 1, 2, 3, 4, 6)} | {5: (0, 5)}

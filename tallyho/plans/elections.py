@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import leaders, snapshots, tallies
+from tallyho.operators import audits, leaders, snapshots, tallies
 from tallyho.plans.tables import read_table
 from tallyho.sources.key_value import sort_by_key
 
@@ -179,6 +179,11 @@ def tally_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallies.running_totals(read_table(spark, data_dir, "ballots"))
 
 
+def ballot_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's longest unbroken run of ballots in each county's order of casting."""
+    return audits.ballot_streaks(_ballots(spark, data_dir))
+
+
 def late_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots per year and county that reached the tally more than a day after casting."""
     return tallies.late_ballot_counts(_ballots(spark, data_dir), late_after_hours=24.0)
@@ -504,3 +509,20 @@ totals AS (
 )
 SELECT *, votes_so_far = max(votes_so_far) OVER (PARTITION BY year, hour_start) AS leading FROM totals
 """
+
+BALLOT_STREAKS_SQL = """
+WITH b AS (SELECT DISTINCT year, county_id, cast_at, voter_id, party_id FROM ballots WHERE county_id IS NOT NULL),
+places AS (
+  SELECT *, row_number() OVER (PARTITION BY year, county_id ORDER BY cast_at, voter_id, party_id NULLS FIRST) AS place FROM b
+),
+runs AS (
+  SELECT *, place - row_number() OVER (PARTITION BY year, county_id, party_id ORDER BY place) AS run FROM places
+),
+lengths AS (
+  SELECT year, county_id, party_id, count(*) AS run_length, min(place) AS start,
+         min(cast_at) AS first_cast_at, max(cast_at) AS last_cast_at
+  FROM runs WHERE party_id IS NOT NULL GROUP BY year, county_id, party_id, run
+)
+SELECT year, county_id, party_id, run_length, first_cast_at, last_cast_at FROM lengths
+QUALIFY row_number() OVER (PARTITION BY year, county_id, party_id ORDER BY run_length DESC, start) = 1
+"""

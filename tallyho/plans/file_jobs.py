@@ -115,6 +115,27 @@ def certified_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(jobs.certified_results_job(*tables, fresh_path(spark, "certified-results-job"))["results"])
 
 
+def spelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(word, n, suggestion, suggestion_n)`` as written by the spelling job over ``text_lines``:
+    words one letter away from a far more frequent word."""
+    out = fresh_path(spark, "spelling-job")
+    return spark.read.parquet(jobs.suggest_spellings_job(read_table(spark, data_dir, "text_lines"), out))
+
+
+def seat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(district, party_id, votes, seats)`` as written by the seat job for the later election."""
+    tables = [read_table(spark, data_dir, name) for name in ("ballots", "counties", "parties")]
+    return spark.read.parquet(jobs.allocate_seats_job(*tables, fresh_path(spark, "seat-job"), AFTER))
+
+
+def audit_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(county_id, draw_no, voter_id, party_id)`` as written by the audit job for the later
+    election: the ballots to recheck by hand, more where the result was close."""
+    schema = "county_id int, draw_no long, voter_id long, party_id int"
+    out = jobs.draw_audit_job(read_table(spark, data_dir, "ballots"), fresh_path(spark, "audit-job"), AFTER)
+    return spark.read.schema(schema).parquet(out).select("county_id", "draw_no", "voter_id", "party_id")
+
+
 WORD_PAIR_SQL = r"""
 WITH lines AS (
   SELECT book_id, line_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS words FROM text_lines
@@ -153,3 +174,57 @@ summed AS (
 SELECT *, CAST(votes AS DOUBLE) / CAST(sum(votes) OVER (PARTITION BY year, level, district, county_id) AS DOUBLE) AS share
 FROM summed
 """
+
+SPELLING_SQL = r"""
+WITH tokens AS (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM text_lines),
+words AS (
+  SELECT word, count(*) AS n FROM tokens WHERE regexp_full_match(word, '[\p{Ll}\p{Lm}\p{Lo}]{4,}') GROUP BY word
+),
+places AS (SELECT word, n, unnest(range(1, length(word) + 1)) AS i FROM words),
+rests AS (SELECT word, n, i, substr(word, 1, i - 1) || substr(word, i + 1) AS rest FROM places),
+near AS (
+  SELECT a.word, a.n, b.word AS suggestion, b.n AS suggestion_n FROM rests a JOIN rests b USING (rest, i)
+  UNION SELECT a.word, a.n, b.word, b.n FROM rests a JOIN words b ON a.rest = b.word
+  UNION SELECT b.word, b.n, a.word, a.n FROM rests a JOIN words b ON a.rest = b.word
+)
+SELECT word, n, suggestion, suggestion_n FROM near WHERE suggestion_n >= 10 * n
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY suggestion_n DESC, suggestion) = 1
+"""
+
+SEATS_SQL = """
+WITH votes AS (
+  SELECT c.district, b.party_id, count(*) AS votes
+  FROM ballots b JOIN counties c USING (county_id)
+  WHERE b.year = 2008 AND b.party_id IN (SELECT party_id FROM parties) GROUP BY ALL
+),
+claims AS (SELECT *, unnest(range(1, 101)) AS nth FROM votes),
+turns AS (
+  SELECT *, row_number() OVER (PARTITION BY district ORDER BY votes / nth DESC, votes DESC, party_id) AS turn FROM claims
+)
+SELECT district, party_id, votes, CAST(count(*) FILTER (WHERE turn <= 100) AS INTEGER) AS seats
+FROM turns GROUP BY district, party_id, votes
+"""
+
+AUDIT_DRAW_SQL = """
+WITH cast_ballots AS (
+  SELECT DISTINCT county_id, voter_id, party_id FROM ballots WHERE year = 2008 AND county_id IS NOT NULL
+),
+parties_won AS (
+  SELECT county_id, party_id, count(*) AS n,
+         row_number() OVER (PARTITION BY county_id ORDER BY party_id IS NULL, count(*) DESC) AS place
+  FROM cast_ballots GROUP BY county_id, party_id
+),
+leads AS (
+  SELECT county_id, sum(n) AS total,
+         coalesce(max(n) FILTER (WHERE place = 1 AND party_id IS NOT NULL), 0)
+           - coalesce(max(n) FILTER (WHERE place = 2 AND party_id IS NOT NULL), 0) AS lead
+  FROM parties_won GROUP BY county_id
+),
+turns AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY county_id ORDER BY sha256('2008:' || voter_id), party_id NULLS FIRST) AS draw_no
+  FROM cast_ballots
+)
+SELECT county_id, draw_no, voter_id, party_id FROM turns JOIN leads USING (county_id)
+WHERE lead = 0 OR (draw_no - 1) * lead < 7 * total
+"""

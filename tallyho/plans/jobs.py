@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.operators import certification, snapshots, tallies, word_order
+from tallyho.operators import audits, certification, seats, snapshots, spelling, tallies, word_order
 from tallyho.operators import text as text_ops
 from tallyho.sources.ballot_files import BALLOT_COLUMNS, check_ballot_lines, parse_ballot_lines
 from tallyho.sources.files import commit_output, path_exists
@@ -90,6 +90,41 @@ def certified_results_job(
     return {"results": f"{output_root}/results", "set_aside": f"{output_root}/set_aside"}
 
 
+def suggest_spellings_job(lines: DataFrame, output_path: str, text_col: str = "text", factor: int = 10) -> str:
+    """Write a table of the corpus's words that are one letter away from a word at least
+    ``factor`` times as frequent, with that word. The words are counted once and stored meanwhile."""
+    words = text_ops.word_count(lines, text_col).persist(StorageLevel.DISK_ONLY)
+    found = spelling.spelling_suggestions(words, factor)
+    try:
+        return commit_output(lines.sparkSession, output_path, lambda t: found.write.parquet(t))
+    finally:
+        words.unpersist()
+
+
+def allocate_seats_job(
+    ballots: DataFrame, counties: DataFrame, parties: DataFrame, output_path: str, year: int = 2008, seats_each: int = 100,
+) -> str:
+    """Write a table of the seats that each party wins in each district in one election."""
+    votes = seats.district_votes(ballots.where(F.col("year") == year), counties, parties)
+    won = seats.allocate_seats(votes, seats_each)
+    return commit_output(ballots.sparkSession, output_path, lambda t: won.write.parquet(t))
+
+
+def draw_audit_job(ballots: DataFrame, output_path: str, year: int = 2008, factor: int = 7, file_rows: int = 1_000_000) -> str:
+    """Write the ballots of one election to recheck by hand, one folder per ``county_id``, each
+    in the order of the draw and in files of at most ``file_rows``. Different ballots are kept on the
+    executors' disks meanwhile, and a lost part is made again."""
+    keyed = audits.keyed_ballots(ballots, year).persist(StorageLevel.DISK_ONLY)
+    drawn = audits.audit_draw(keyed, factor)
+    part = F.floor((F.col("draw_no") - 1) / file_rows)
+    laid_out = drawn.repartition("county_id", part).sortWithinPartitions("county_id", "draw_no")
+    try:
+        return commit_output(ballots.sparkSession, output_path, lambda t: laid_out.write.option(
+            "maxRecordsPerFile", file_rows).partitionBy("county_id").parquet(t))
+    finally:
+        keyed.unpersist()
+
+
 @contextmanager
 def _parsed_ballots(
     lines: DataFrame, line_col: str, on_malformed: str, quarantine_path: str | None,

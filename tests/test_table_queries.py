@@ -77,6 +77,10 @@ CASES = {
     "ballot_load": (file_jobs.ballot_load, results.BALLOT_LOAD_SQL),
     "word_pair_table": (file_jobs.word_pair_table, file_jobs.WORD_PAIR_SQL),
     "word_index_table": (file_jobs.word_index_table, file_jobs.WORD_INDEX_SQL),
+    "spelling_table": (file_jobs.spelling_table, file_jobs.SPELLING_SQL),
+    "seat_table": (file_jobs.seat_table, file_jobs.SEATS_SQL),
+    "audit_draw": (file_jobs.audit_draw, file_jobs.AUDIT_DRAW_SQL),
+    "ballot_streaks": (elections.ballot_streaks, elections.BALLOT_STREAKS_SQL),
     "certified_results": (file_jobs.certified_results, file_jobs.CERTIFIED_RESULTS_SQL),
     "streaming_word_count": (streams.streaming_word_count, corpus.WORD_COUNT_SQL),
     "streaming_ballot_load": (streams.streaming_ballot_load, results.BALLOT_LOAD_SQL),

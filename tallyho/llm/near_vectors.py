@@ -122,9 +122,10 @@ def crowds(placed: DataFrame, kind: str, cosine: float) -> DataFrame:
     middle of a large cell. Any two of one crowd are at most the whole angle apart, so they are linked."""
     within = np.cos(np.arccos(cosine) / 2) + 1e-9
     keys = ["size", "table", "cell"]
-    cells = placed.select("size", "vector", "first", F.posexplode("cells").alias("table", "cell"))
+    cells = placed.select("size", "first", F.posexplode("cells").alias("table", "cell"))
     large = cells.groupBy(*keys).agg(F.count("*").alias("held")).where(F.col("held") > BLOCK_ROWS)
-    inside = cells.join(large, keys)
+    # Only the ids are shuffled to find the members of large cells; their vectors follow.
+    inside = cells.join(large, keys).join(placed.select("first", "vector"), "first")
 
     def middle(table: pa.Table) -> pa.Table:
         rows = unit(matrix(table.column("vector"), kind))

@@ -15,7 +15,8 @@ QUERIES = [
     corpus.book_word_weights, elections.vote_swing, elections.transition_counts,
     elections.conflicting_voters, elections.county_leaders_by_year, elections.unpaired_voters,
     elections.tally_timeline, results.ballot_quarantine, file_jobs.word_pair_table,
-    file_jobs.certified_results,
+    file_jobs.certified_results, file_jobs.spelling_table, file_jobs.seat_table, file_jobs.audit_draw,
+    elections.ballot_streaks,
 ]
 
 

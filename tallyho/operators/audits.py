@@ -58,7 +58,8 @@ def ballot_streaks(ballots: DataFrame, slice_seconds: int = 60) -> DataFrame:
     party. One without a party ends a run.
 
     Runs are found within slices of ``slice_seconds``, so that a large county isn't sorted in one
-    task. Only the first and last run of a slice can go on in another one, and these are joined up afterwards.
+    task. Only the first and last run of a slice can go on in another one, and these are joined up
+    afterwards: at most two for each slice of time, however many ballots a county has.
     """
     place = ["year", "county_id"]
     order = ["cast_at", "voter_id", F.asc_nulls_first("party_id")]

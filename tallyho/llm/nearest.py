@@ -3,111 +3,37 @@
 Vectors are clustered into lists of similar size, and those near a border are put into
 each list they border on. A query walks a graph of the lists' centres and reads the lists
 whose centres are not much farther away than the nearest one. How much farther is
-calibrated against an exact search.
+calibrated against an exact search. Lists that hold many vectors are divided once more.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.llm.centres import Centres, scaled, squares
+from tallyho.llm.inner_lists import InnerLists
 from tallyho.llm.vectors import matrix, usable_vectors
 
 #: Vectors, at most, that the centres are fitted on, and for each centre.
 SAMPLE_ROWS, SAMPLE_PER_LIST = 32_768, 8
-#: Vectors that a list should hold, as far as the sample allows enough centres.
+#: Vectors that a list should hold. Lists that hold many more, as the sample allows no more centres,
+#: are divided.
 LIST_ROWS = 512
 #: Lists that are compared together, so that a query gets one result from all of them; and
 #: the most vectors and readings of a list by a query that one comparison takes.
 TOGETHER, BLOCK_ROWS, BLOCK_READINGS = 16, 16_384, 65_536
+#: Groups of lists, at most, whose sizes are sent to all tasks: 24 MB.
+BROADCAST_GROUPS = 1_000_000
 #: Queries whose scores are in memory at a time.
 QUERIES_AT_ONCE = 256
-#: A vector joins other lists whose centres are at most so many times as far as its nearest,
-#: up to so many lists.
-BORDER, COPIES = 1.05, 3
-#: Links of each centre in the graph.
-DEGREE = 24
-#: Queries that the reading distance is calibrated on, and the recall it must reach on them.
-TRIALS, RECALL = 200, 0.96
-
-
-def squares(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances between rows and centres."""
-    return np.maximum((rows * rows).sum(1)[:, None] + (centres * centres).sum(1) - 2 * rows @ centres.T, 0)
-
-
-@dataclass
-class Centres:
-    """Centres of the lists in a space with one more dimension, where the nearest vector is
-    the one of largest inner product: every stored vector is lifted to the length ``norm``,
-    and queries have zero there."""
-
-    points: np.ndarray
-    graph: np.ndarray
-    norm: float
-
-    @classmethod
-    def fit(cls, rows: np.ndarray, norm: float, lists: int) -> Centres:
-        """Means of ``lists`` clusters; a cluster that grows too large pushes its outer
-        vectors to its neighbours."""
-        rng = np.random.default_rng(7)
-        rows = cls.lifted(rows, norm)
-        points = rows[rng.choice(len(rows), lists, replace=False)]
-        weight = np.zeros(lists)
-        for _ in range(12):
-            far = squares(rows, points)
-            nearest = (far + weight).argmin(1)
-            sizes = np.bincount(nearest, minlength=lists)
-            weight += 0.1 * far.min(1).mean() * (sizes * lists / len(rows) - 1)
-            sums = np.zeros_like(points)
-            np.add.at(sums, nearest, rows)
-            points = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], points)
-        return cls(points, squares(points, points).argsort(1)[:, 1:DEGREE + 1], norm)
-
-    @staticmethod
-    def lifted(rows: np.ndarray, norm: float) -> np.ndarray:
-        return np.column_stack([rows, np.sqrt(np.maximum(norm ** 2 - (rows * rows).sum(1), 0))])
-
-    def borders(self, rows: np.ndarray) -> list[list[int]]:
-        """The lists that each stored vector belongs to."""
-        far = squares(self.lifted(rows, self.norm), self.points)
-        order = far.argsort(1)[:, :COPIES]
-        close = np.take_along_axis(far, order, 1)
-        return [o[c <= BORDER ** 2 * c[0]].tolist() for o, c in zip(order, close)]
-
-    def walk(self, query: np.ndarray, ratio: float, sizes: np.ndarray, least: int) -> list[int]:
-        """The lists a query reads: walks the graph from centre to centre, nearest first, as
-        long as they are at most ``ratio`` times as far as the nearest one seen, or the lists'
-        own ``sizes`` sum to less than ``least``. The query is scaled to the stored vectors'
-        length, which changes no order."""
-        size = np.sqrt((query * query).sum())
-        query = np.append(query * (self.norm / size), 0.0)
-        start = np.arange(0, len(self.points), max(1, len(self.points) // DEGREE))
-        seen = np.zeros(len(self.points), bool)
-        ready: list[tuple[float, int]] = []
-
-        def meet(centres: np.ndarray) -> None:
-            seen[centres] = True
-            for item in zip(np.sqrt(((self.points[centres] - query) ** 2).sum(1)).tolist(), centres.tolist()):
-                heapq.heappush(ready, item)
-
-        meet(start)
-        best, held, lists = ready[0][0], 0, []
-        while ready and (ready[0][0] <= ratio * best or held < least):
-            far, centre = heapq.heappop(ready)
-            lists.append((far, centre, held < least))
-            held += int(sizes[centre])
-            meet(self.graph[centre][~seen[self.graph[centre]]])
-            best = min(best, ready[0][0]) if ready else best
-        if held < least:  # fewer vectors than asked for within the graph's reach
-            return list(range(len(self.points)))
-        return [centre for far, centre, needed in lists if needed or far <= ratio * best]
+#: Queries that the reading distances are calibrated on, and the recall that lists and inner lists
+#: must reach on them.
+TRIALS, RECALL, INNER_RECALL = 200, 0.96, 0.98
 
 
 def best_matches(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
@@ -209,8 +135,12 @@ def search(
         sizes[row["list"]] = row["count"]
     asked = asked.checkpoint()
     trials = drawn(asked, TRIALS, max(1, asked.count()))
-    ratio = calibrated(postings, kind, centres, trials.column("id").to_numpy(), matrix(trials.column("vector"), asked_kind), k) \
-        if trials.num_rows else 1.0
+    inner, ratio, inner_ratio = InnerLists(postings, kind, centres, sizes, LIST_ROWS), 1.0, 1.0
+    if trials.num_rows:
+        tried = trials.column("id").to_numpy(), matrix(trials.column("vector"), asked_kind)
+        true = exact_search(postings.select("id", "vector"), kind, *tried, k).join(postings, "id").checkpoint()
+        ratio = calibrated(true, centres, *tried)
+        inner_ratio = inner.calibrated(true, *tried, INNER_RECALL)
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,19 +149,19 @@ def search(
                 yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
 
     group = F.floor(F.col("list") / TOGETHER).alias("group")
-    lists = postings.select("id", "vector", F.explode("lists").alias("list")).select("*", group)
-    readings = (
-        asked.mapInArrow(walked, "id long, size int, vector binary, lists array<int>")
-        .select("id", "vector", F.explode("lists").alias("list")).select("*", group).checkpoint()
-    )
+    lists = inner.stored(postings.select("id", "vector", F.explode("lists").alias("list"))).select("*", group)
+    reading = asked.mapInArrow(walked, "id long, size int, vector binary, lists array<int>").select("id", "vector", F.explode("lists").alias("list"))
+    readings = inner.read(reading, asked_kind, lists, inner_ratio, k + 1).select("*", group).checkpoint()
     cuts = lists.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).join(
         readings.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_READINGS).cast("int").alias("parts")), "group"
-    )
+    ).checkpoint()
+    cuts = cuts.hint("broadcast" if cuts.count() <= BROADCAST_GROUPS else "merge")
 
     def dealt(df: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
-        """Each row in a block of its own side, with every block of the other side. There are few
-        groups, so all tasks get their sizes, and no group meets in one task before it is cut."""
-        return df.join(F.broadcast(cuts), "group").select(
+        """Each row in a block of its own side, with every block of the other side. All tasks get
+        the groups' sizes, so that no group meets in one task before it is cut. Only more groups than fit into
+        a task are joined by a merge; Spark splits a large one there."""
+        return df.join(cuts, "group").select(
             "group", F.pmod(F.xxhash64("id"), F.col(count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other), "list", "id", "vector",
         )
@@ -253,14 +183,12 @@ def search(
     return ranked(matches, k)
 
 
-def calibrated(postings: DataFrame, kind: str, centres: Centres, ids: np.ndarray, queries: np.ndarray, k: int) -> float:
+def calibrated(true: DataFrame, centres: Centres, ids: np.ndarray, queries: np.ndarray) -> float:
     """The smallest distance ratio at which the trial queries read lists that hold the share
-    ``RECALL`` of their true neighbours."""
-    true = exact_search(postings.select("id", "vector"), kind, ids, queries, k)
-    rows = true.join(postings.select("id", "lists"), "id").select("query_id", "lists").collect()
+    ``RECALL`` of their ``true`` neighbours."""
+    rows = true.select("query_id", "lists").collect()
     position = {key: i for i, key in enumerate(ids.tolist())}
-    scaled = queries * (centres.norm / np.sqrt((queries * queries).sum(1, keepdims=True)))
-    far = np.sqrt(squares(np.column_stack([scaled, np.zeros(len(scaled))]), centres.points))
+    far = np.sqrt(squares(scaled(queries, centres.norm), centres.points))
     far /= far.min(1, keepdims=True)
     needed = [far[position[row.query_id], row.lists].min() for row in rows]
     return float(np.quantile(needed, RECALL, method="higher")) + 1e-9 if needed else 1.0

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyho.llm import near_vectors, nearest
+from tallyho.llm import inner_lists, near_vectors, nearest
 
 ODD = [None, [], [0.0] * 16, [math.nan] * 16, [math.inf] + [1.0] * 15, [None] + [1.0] * 15]
 
@@ -79,7 +79,11 @@ def test_repeated_rows_are_returned_once_each(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 0)] * 2 + [(1, 1, 1)] * 2 + [(10_000, 0, 10_000)] * 2
 
 
-def test_neighbours_reach_the_recall(spark, rows, monkeypatch):
+@pytest.mark.parametrize("per_list", [8, 200])
+def test_neighbours_reach_the_recall(spark, rows, monkeypatch, per_list):
+    """With more sample rows for each centre there are fewer lists, and they are divided."""
+    monkeypatch.setattr(nearest, "SAMPLE_PER_LIST", per_list)
+    monkeypatch.setattr(inner_lists, "CHUNK_ROWS", 100)
     monkeypatch.setattr(nearest, "LIST_ROWS", 40)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 300)
     monkeypatch.setattr(nearest, "BLOCK_READINGS", 500)
@@ -101,6 +105,21 @@ def test_neighbours_reach_the_recall(spark, rows, monkeypatch):
     assert hits >= 0.9 * len(found)
 
 
+def test_inner_lists_stay_short_as_the_input_grows(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 50)
+    monkeypatch.setattr(nearest, "SAMPLE_PER_LIST", 1000)
+    seen = []
+    stored = inner_lists.InnerLists.stored
+    monkeypatch.setattr(inner_lists.InnerLists, "stored", lambda self, rows: seen.append(stored(self, rows)) or seen[-1])
+    for n in (2000, 6000):
+        vectors = made_up(spark, np.random.default_rng(3).standard_normal((n, 8))).where("vec_id < 10000 or vec_id > 10010")
+        found = nearest.search(vectors, vectors.where("vec_id % 500 = 0"), k=60)
+        # Each query gets all it asks for, also where its nearest inner lists hold fewer.
+        assert found.count() == 60 * n // 500
+        sizes = [r["count"] for r in seen[-1].groupBy("list").count().collect()]
+        assert sum(sizes) >= n and np.mean(sizes) < 3 * 50 and max(sizes) < 8 * 50
+
+
 def test_few_vectors_and_ties(spark):
     stored = made_up(spark, [[1, 0], [1, 0], [1, 0], [0, 1]])
     found = nearest.search(stored.where("vec_id < 100"), stored.where("vec_id in (0, 3)"), k=2).orderBy("query_id", "rank").collect()

word_index_job: sort the places of words once instead of grouping and sorting them

Symptom: Tasks that build the word index spilled to disk, as each held its words' places several times over.
Evidence: The plan grouped by hash twice after the shuffle, then sorted. With more than 128 keys such a grouping sorts all its rows itself, so the places were kept and sorted three times. Over 800,000 lines with 4 tasks in a 2 GB heap, 2,668 MB were spilled from memory, 248 MB on disk.
Fix: Sort the places once, in the order in which they are stored, and collect each list of positions from neighbouring rows.
Effect: at 1 GB of input CPU 742 -> 701 s, shuffle 1.50 -> 1.50 GB, spill 1.58 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 738 MB; at 6 GB of input CPU 3330 -> 3235 s, shuffle 9.04 -> 9.04 GB, spill 4.86 -> 0.00 GB, read 7.77 -> 7.77 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 689 -> 687 s, shuffle 1.50 -> 1.50 GB, spill 1.58 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 738 MB.

@@ -17,6 +17,9 @@ from tallyho.operators.text import tokenize
 #: Bits by which line ids are cut into slices, and these into slices of slices. Ids are unique,
 #: so no slice holds more than 2^20 lines and no slice of slices more than 2^22 slices.
 SLICE_BITS = (20, 42)
+#: Bits by which positions in a line are cut into stretches, whose lists are collected one by one:
+#: a very long line may repeat a word any number of times.
+STRETCH_BITS = 10
 
 
 def pairs_across_lines(
@@ -76,13 +79,26 @@ def word_index(df: DataFrame, line_col: str, keep: list[str] | tuple[str, ...] =
     The rows are clustered for storage: by ``bucket``, a hash of the word that ``bucket_of``
     gives, then by word and line. A very common word spans several tasks, as its lines are
     cut into ranges too. ``line_col`` names a line, and the columns ``keep`` belong to it.
+
+    Each task sorts its places once, in the order they are stored in, and collects each list
+    from neighbours. Grouping by hash would keep and sort them several times over.
     """
     places = tokenize(df, text_col, keep=[line_col, *keep]).withColumn("bucket", bucket_of(F.col("word"), buckets))
     order = ["bucket", "word", line_col]
-    return (
-        places.repartitionByRange(*order).groupBy(*order, *keep)
-        .agg(F.array_sort(F.collect_list("pos")).alias("positions")).sortWithinPartitions(*order)
-    )
+    dealt = places.repartitionByRange(*order).withColumn("stretch", F.shiftright("pos", STRETCH_BITS))
+    stretches = _collected(dealt, [*order, *keep, "stretch"], "pos", by="pos")
+    lists = _collected(stretches, [*order, *keep], "pos", by="stretch")
+    return lists.select(*order, *keep, F.flatten("pos").alias("positions")).sortWithinPartitions(*order)
+
+
+def _collected(rows: DataFrame, key: list[str], col: str, by: str) -> DataFrame:
+    """One row for each ``key``, with all its values of ``col`` as a list in the order of ``by``.
+    Every row of a key carries the whole list until one is left, so a key should have few rows."""
+    in_order = Window.partitionBy(*key).orderBy(by)
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({
+        "nth": F.row_number().over(in_order), col: F.collect_list(col).over(all_rows),
+    }).where("nth = 1").drop("nth")
 
 
 def bucket_of(word: Column, buckets: int) -> Column:

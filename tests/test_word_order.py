@@ -41,6 +41,23 @@ def test_one_word_is_found_without_reading_the_whole_index(spark, sf001_dir, scr
     assert {r.word for r in jobs.find_words(spark, index, ["the", "and", "no such word"]).collect()} == {"the", "and"}
 
 
+def test_index_sorts_once_and_keeps_odd_lines(spark):
+    # Made-up lines: a word on both sides of a stretch's end, repeated ids, NULL ids, books and texts.
+    rows = [(1, 1, "a b a"), (1, 1, "b a"), (1, 2, "a"), (2, None, "a a"), (2, None, "c"), (None, 1, "a"), (None, 1, "b a"),
+            (3, 1, None), (4, 1, " \t"), (5, 1, "x y x " * 1500)]
+    expected = {}
+    for line, book, text in rows:
+        for at, word in enumerate((text or "").split(), 1):
+            expected.setdefault((word, line, book), []).append(at)
+    index = word_order.word_index(spark.createDataFrame(rows, "line_id long, book_id long, text string"), "line_id", ["book_id"])
+    found = {(r.word, r.line_id, r.book_id): r.positions for r in index.collect()}
+    assert found == {key: sorted(places) for key, places in expected.items()}
+    assert index.count() == len(expected)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    plan = plan[:plan.find("Initial Plan")]
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_word_weights_read_the_lines_once(spark, sf001_dir):
     lines = spark.read.parquet(f"{sf001_dir}/text_lines.parquet")
     weights = text.word_weights_by_group(lines, "book_id")

audit_draw_job: count the stored ballots once and draw from them without another shuffle

Symptom: The audit draw read its stored ballots three times, counted them twice and shuffled all of them, with their long digests, to find the few slices it draws from.
Evidence: Over a million ballots the plan had 3 scans of the stored ballots, 12 exchanges and 14 hash aggregates. 117 MB were shuffled for 40,601 drawn ballots, 78 MB of it for the join with the slices.
Fix: One pass counts parties and slices together. Ballots are stored by county and slice, so that the draw joins and numbers them where they are, and only ballots in the slices drawn from get their full digest.
Effect: at 1 GB of input CPU 357 -> 283 s, shuffle 1.18 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 0.37 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 827 -> 557 s, shuffle 6.51 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 21.33 -> 2.23 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 302 -> 503 MB; with hot keys, at 1 GB of input CPU 344 -> 254 s, shuffle 1.15 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keyed_ballots(ballots: DataFrame, year: int) -> DataFrame:
-    """One election's different ballots ``(county_id, voter_id, party_id)`` with the ``digest``
-    that decides their turn in the draw, and its first two digits as ``slice``."""
-    digest = F.sha2(F.concat(F.lit(f"{year}:"), F.col("voter_id").cast("string")), 256)
+    """One election's different ballots ``(county_id, voter_id, party_id)`` with its ``year`` and their
+    ``slice``: the first two digits of the digest that decides their turn in the draw.
+
+    A slice of a county is in one partition. Once these rows are stored, they can be drawn from without being shuffled again.
+    """
     return (
         ballots.where((F.col("year") == year) & F.col("county_id").isNotNull())
         .select("county_id", "voter_id", "party_id").distinct()
-        .withColumn("digest", digest).withColumn("slice", F.substring("digest", 1, 2))
+        .withColumn("year", F.lit(year)).withColumn("slice", F.substring(_digest(), 1, 2))
+        .repartition("county_id", "slice")
     )
 
 
+def _digest() -> Column:
+    return F.sha2(F.concat(F.col("year").cast("string"), F.lit(":"), F.col("voter_id").cast("string")), 256)
+
+
 def audit_draw(keyed: DataFrame, factor: int = 7) -> DataFrame:
     """``(county_id, draw_no, voter_id, party_id)``: the ballots of ``keyed_ballots`` to recheck.
 
@@ -27,24 +34,29 @@ def audit_draw(keyed: DataFrame, factor: int = 7) -> DataFrame:
     Each slice of digests is numbered by itself from where the slices before it end, so that a
     large county isn't sorted in one task. Slices after the last drawn ballot aren't sorted at all.
     """
-    counts = keyed.groupBy("county_id", "slice", "party_id").agg(F.count("*").alias("n"))
-    by_party = counts.groupBy("county_id", "party_id").agg(F.sum("n").alias("n"))
-    strongest = F.sort_array(F.collect_list(F.when(F.col("party_id").isNotNull(), F.col("n"))), asc=False)
+    # One pass counts the ballots of each party and those of each slice.
+    counts = keyed.groupingSets(
+        [["county_id", "party_id"], ["county_id", "slice"]], "county_id", "party_id", "slice"
+    ).agg(F.count("*").alias("n"), (F.grouping("slice") == 0).alias("of_slice"))
+    county = Window.partitionBy("county_id")
+    earlier = county.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = F.when(F.col("of_slice"), F.col("n"))
+    of_party = F.when(~F.col("of_slice") & F.col("party_id").isNotNull(), F.col("n"))
     lead = F.coalesce(F.get("strongest", F.lit(0)), F.lit(0)) - F.coalesce(F.get("strongest", F.lit(1)), F.lit(0))
     needed = F.expr(f"({factor} * total + lead - 1) div lead")
-    draws = (
-        by_party.groupBy("county_id").agg(F.sum("n").alias("total"), strongest.alias("strongest")).withColumn("lead", lead)
-        .select("county_id", F.when(F.col("lead") == 0, F.col("total")).otherwise(F.least("total", needed)).alias("drawn"))
-    )
-    earlier = Window.partitionBy("county_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        counts.groupBy("county_id", "slice").agg(F.sum("n").alias("n"))
-        .withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .join(draws, "county_id").where("start < drawn").select("county_id", "slice", "start", "drawn")
+        counts.withColumns({
+            "total": F.sum(in_slice).over(county), "start": F.coalesce(F.sum(in_slice).over(earlier), F.lit(0)),
+            "strongest": F.sort_array(F.collect_list(of_party).over(county), asc=False),
+        })
+        .where("of_slice").withColumn("lead", lead)
+        .withColumn("drawn", F.when(F.col("lead") == 0, F.col("total")).otherwise(F.least("total", needed)))
+        .where("start < drawn").select("county_id", "slice", "start", "drawn")
     )
     turn = Window.partitionBy("county_id", "slice").orderBy("digest", "voter_id", F.asc_nulls_first("party_id"))
+    # A merge would sort all ballots to find the few slices that are drawn from.
     return (
-        keyed.join(starts, ["county_id", "slice"])
+        keyed.join(starts.hint("shuffle_hash"), ["county_id", "slice"]).withColumn("digest", _digest())
         .withColumn("draw_no", F.col("start") + F.row_number().over(turn)).where("draw_no <= drawn")
         .select("county_id", "draw_no", "voter_id", "party_id")
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -60,6 +62,30 @@ def test_one_county_of_the_draw_is_read_by_itself(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(again).collect())) == sorted(map(tuple, drawn.collect()))
 
 
+def test_odd_ballots_are_drawn_from_stored_ones_without_shuffling_them(spark):
+    # Made-up ballots: repeated ones, voters with several, no party, no voter, no county; a close county and one without parties.
+    rng = random.Random(8)
+    rows = [(rng.randrange(300), county, rng.choices([1, 2, 3, None], (9, 4, 1, 1))[0], 2008) for county in (1, 2, None) for _ in range(400)]
+    rows += [(None, 1, 1, 2008), (None, 1, 2, 2008)] + [(v, 3, v % 2, 2008) for v in range(10)] + [(v, 4, None, 2008) for v in range(5)] + [(7, 5, 1, 2006)]
+    expected = set()
+    for county in (1, 2, 3, 4):
+        cast = {(v, p) for v, c, p, year in rows if (c, year) == (county, 2008)}
+        first, second = sorted([*Counter(p for _, p in cast if p is not None).values(), 0, 0], reverse=True)[:2]
+        drawn = min(len(cast), -(-7 * len(cast) // (first - second))) if first > second else len(cast)
+        # A ballot without a voter has a turn, but can't be drawn.
+        turns = sorted(cast, key=lambda b: (b[0] is not None, b[0] is not None and sha256(f"2008:{b[0]}".encode()).hexdigest(), b[1] is not None, b[1] or 0))
+        expected |= {(county, turn, v, p) for turn, (v, p) in enumerate(turns, 1) if v is not None and turn <= drawn}
+    ballots = spark.createDataFrame(rows, "voter_id long, county_id int, party_id int, year int")
+    keyed = audits.keyed_ballots(ballots, 2008).persist()
+    drawn = audits.audit_draw(keyed)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    found = drawn.collect()
+    keyed.unpersist()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    # They are read to count them and to draw from them, and neither sorted nor shuffled as a whole.
+    assert plan.count("InMemoryTableScan") == 2 and "SortMergeJoin" not in plan
+
+
 def test_suggestions_are_one_letter_away_and_far_more_frequent(spark):
     counts = [("house", 100), ("hause", 3), ("hose", 10), ("houses", 11), ("mouse", 40), ("housee", 1), ("huose", 1),
               ("House", 1), ("cat", 500), ("cats", 2), ("étoile", 30), ("etoile", 2), ("a" * 300, 1), ("a" * 301, 20)]

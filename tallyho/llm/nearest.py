op6_posting_lists: rank all queries of a list together instead of one by one

Symptom: The nearest-neighbour search took far more CPU time in Python than comparing its vectors needs.
Evidence: Most of its time went into the comparison of lists with the queries that read them. The scores of many queries came from one matrix product, but each query then picked, summed and sorted its best matches by itself, in about ten small array calls for each list it read.
Fix: Pick, sum and sort the best matches of all queries in memory at once. Fewer scores are held at a time where a list is long, so that many copies of one vector take no more memory than before.
Effect: at 0.6 GB of input CPU 302 -> 294 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6573 -> 4877 s, shuffle 9.15 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 64 -> 50 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 0.6 GB of input CPU 303 -> 313 s, shuffle 0.11 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -29,8 +29,8 @@ LIST_ROWS = 512
 TOGETHER, BLOCK_ROWS, BLOCK_READINGS = 16, 16_384, 65_536
 #: Groups of lists, at most, whose sizes are sent to all tasks: 24 MB.
 BROADCAST_GROUPS = 1_000_000
-#: Queries whose scores are in memory at a time.
-QUERIES_AT_ONCE = 256
+#: Queries, at most, and scores that are in memory at a time, and pairs whose exact score is summed at a time.
+QUERIES_AT_ONCE, SCORES_AT_ONCE, SUMS_AT_ONCE = 256, 1 << 19, 4096
 #: Queries that the reading distances are calibrated on, and the recall that lists and inner lists
 #: must reach on them.
 TRIALS, RECALL, INNER_RECALL = 200, 0.96, 0.98
@@ -38,19 +38,26 @@ TRIALS, RECALL, INNER_RECALL = 200, 0.96, 0.98
 
 def best_matches(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
     """The ``k`` rows of largest inner product for each query but itself, ties to the smaller id."""
-    found = []
-    for at in range(0, len(queries), QUERIES_AT_ONCE):
-        part = slice(at, at + QUERIES_AT_ONCE)
-        scores = queries[part] @ rows.T
-        scores[query_ids[part, None] == ids] = -np.inf
-        for query_id, query, row in zip(query_ids[part], queries[part], scores):
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            # Sums in one fixed order, so that equal vectors score equally.
-            near = np.flatnonzero((row >= least - 1e-9 * max(1.0, abs(least))) & (row > -np.inf) if np.isfinite(least) else row > -np.inf)
-            exact = (rows[near] * query).sum(1)
-            top = np.lexsort((ids[near], -exact))[:k]
-            found.append((np.full(len(top), query_id), ids[near][top], exact[top]))
-    parts = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    at_once = min(QUERIES_AT_ONCE, max(1, SCORES_AT_ONCE // max(1, len(rows))))
+    for start in range(0, len(queries) if len(rows) else 0, at_once):
+        keys, asking = query_ids[start:start + at_once], queries[start:start + at_once]
+        scores = asking @ rows.T
+        scores[keys[:, None] == ids] = -np.inf
+        near = scores > -np.inf
+        if len(rows) > k:
+            least = np.partition(scores, -k, axis=1)[:, -k, None]
+            near &= (scores >= least - 1e-9 * np.maximum(1.0, np.abs(least))) | ~np.isfinite(least)
+        query, row = np.nonzero(near)
+        # Sums in one fixed order, so that equal vectors score equally.
+        exact = np.concatenate([np.zeros(0), *(
+            (rows[row[at:at + SUMS_AT_ONCE]] * asking[query[at:at + SUMS_AT_ONCE]]).sum(1) for at in range(0, len(row), SUMS_AT_ONCE)
+        )])
+        order = np.lexsort((ids[row], -exact, query))
+        query = query[order]
+        top = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((keys[query[top]], ids[row[order[top]]], exact[order[top]]))
+    parts = [np.concatenate(x) for x in zip(*found)]
     return pa.table([pa.array(parts[0], pa.int64()), pa.array(parts[1], pa.int64()), pa.array(parts[2], pa.float64())],
                     ["query_id", "id", "score"])
 

@@ -120,6 +120,25 @@ def test_inner_lists_stay_short_as_the_input_grows(spark, monkeypatch):
         assert sum(sizes) >= n and np.mean(sizes) < 3 * 50 and max(sizes) < 8 * 50
 
 
+@pytest.mark.parametrize(("n", "at_once"), [(0, 9), (3, 9), (60, 1), (60, 1 << 19)])
+def test_queries_of_a_list_are_ranked_together(monkeypatch, n, at_once):
+    """With many copies of one vector, a repeated id, and queries that are stored themselves."""
+    rng = np.random.default_rng(4)
+    rows, ids = rng.standard_normal((n, 8)), rng.permutation(200)[:n]
+    rows[n // 2:], ids[-1:] = rows[:1], ids[:1]
+    asking, keys = np.concatenate([rows[:40], rng.standard_normal((30, 8))]), np.append(ids[:40], np.arange(300, 330))
+    sorts, lexsort = [], np.lexsort
+    monkeypatch.setattr(nearest, "SCORES_AT_ONCE", at_once)
+    monkeypatch.setattr(np, "lexsort", lambda by: sorts.append(1) or lexsort(by))
+    found = nearest.best_matches(ids, rows, keys, asking, 7).to_pydict()
+    expected = []
+    for key, query in zip(keys.tolist(), asking):
+        ranked = sorted((-score, i) for score, i in zip((rows * query).sum(1).tolist(), ids.tolist()) if i != key)
+        expected += [(key, i, -score) for score, i in ranked[:7]]
+    assert list(zip(found["query_id"], found["id"], found["score"])) == expected
+    assert len(sorts) == 1 or at_once < n * len(keys) or not n
+
+
 def test_few_vectors_and_ties(spark):
     stored = made_up(spark, [[1, 0], [1, 0], [1, 0], [0, 1]])
     found = nearest.search(stored.where("vec_id < 100"), stored.where("vec_id in (0, 3)"), k=2).orderBy("query_id", "rank").collect()
